@@ -16,7 +16,7 @@ _UNIT = float(2**53)
 def stable_hash(seed: int, *parts: str | Column) -> Column:
     """Non-negative 63-bit hash of the seed and the given columns."""
     cols = [F.col(p) if isinstance(p, str) else p for p in parts]
-    return F.xxhash64(F.lit(int(seed)), *cols) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(int(seed)), *cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
 def unit_draw(seed: int, *parts: str | Column) -> Column:

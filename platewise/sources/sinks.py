@@ -47,7 +47,20 @@ LINK_COLUMNS = ("utilisateur_id", "menu_id", "jour")
 
 
 def create_link_table(spark: SparkSession, location: str, name: str = LINK_TABLE) -> DataFrame:
-    """Create the user-menu link table at ``location`` unless it exists; return it."""
+    """Create the user-menu link table at ``location`` unless it exists; return it.
+
+    The table is external: its rows live at ``location``. A catalog entry of
+    the same name pointing elsewhere is re-pointed to ``location`` (only the
+    catalog entry is dropped; no file is removed), so the stored rows at a
+    location are what a rerun sees.
+    """
+    if spark.catalog.tableExists(name):
+        current = [
+            r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+            if r.col_name == "Location"
+        ]
+        if current and current[0].rstrip("/").removeprefix("file:") != location.rstrip("/").removeprefix("file:"):
+            spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} "
         "(utilisateur_id BIGINT, menu_id BIGINT, jour INT) "
