@@ -50,9 +50,15 @@ def pool_entries(df: DataFrame, columns: list[str], chunk: int = CHUNK) -> DataF
     return small.unionByName(hot).drop("_copies")
 
 
+# Hash buckets per group when numbering. The bucket count is part of the
+# numbering order, so it is a fixed parameter rather than the session's
+# parallelism: draws must not change when a cluster changes its settings.
+BUCKETS = 1024
+
+
 def default_buckets(spark: SparkSession) -> int:
-    """Buckets per group: the session's shuffle parallelism."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Buckets per group for numbering (fixed; see ``BUCKETS``)."""
+    return BUCKETS
 
 
 def number_within(
