@@ -193,3 +193,19 @@ def menu_links(items: DataFrame, days_per_block: int = DAYS) -> DataFrame:
         (F.col("utilisateur_id") * days_per_block + F.col("jour") - 1).cast("bigint").alias("menu_id"),
         F.col("jour").cast("int"),
     )
+
+
+def menu_rows(items: DataFrame) -> DataFrame:
+    """Portioned menu rows in the published column order."""
+    return with_portions(items).select(
+        F.col("utilisateur_id").cast("bigint"),
+        "age",
+        "sexe",
+        "poids",
+        "regime_alimentaire",
+        (F.col("utilisateur_id") * DAYS + F.col("jour") - 1).cast("bigint").alias("menu_id"),
+        F.col("jour").cast("int"),
+        F.col("slot").cast("int"),
+        *CLEAN_COLUMNS,
+        "portion_g",
+    )

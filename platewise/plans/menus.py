@@ -181,23 +181,7 @@ def user_menu_links(spark: SparkSession, data_dir: str, seed: int = mn.SEED) ->
 
 def user_menu_details(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
     """Published menu rows: user columns, menu id, day, slot, product and portion."""
-    return menu_rows(_items(spark, data_dir, seed))
-
-
-def menu_rows(items: DataFrame) -> DataFrame:
-    """Portioned menu rows in the published column order."""
-    return mn.with_portions(items).select(
-        F.col("utilisateur_id").cast("bigint"),
-        "age",
-        "sexe",
-        "poids",
-        "regime_alimentaire",
-        (F.col("utilisateur_id") * mn.DAYS + F.col("jour") - 1).cast("bigint").alias("menu_id"),
-        F.col("jour").cast("int"),
-        F.col("slot").cast("int"),
-        *cat.CLEAN_COLUMNS,
-        "portion_g",
-    )
+    return mn.menu_rows(_items(spark, data_dir, seed))
 
 
 def no_menu_reasons(users_raw: DataFrame, users: DataFrame, diets_raw: DataFrame,
@@ -266,7 +250,7 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
 
     items = plan_items(products, diets, users, default_buckets(spark), seed)
     menus_dir = os.path.join(output_dir, "menus")
-    write_csv(menu_rows(items), menus_dir)
+    write_csv(mn.menu_rows(items), menus_dir)
     stored = read_csv(spark, menus_dir, PUBLISHED_SCHEMA)
 
     create_link_table(spark, os.path.join(output_dir, "links"), link_table)
@@ -372,4 +356,4 @@ def menu_cap_compliance_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("structure").alias("nutrient"), F.lit(None).cast("double").alias("total"),
         F.lit(None).cast("int").alias("cap"),
     )
-    return bad.unionByName(reused).dropDuplicates(["utilisateur_id", "jour", "nutrient"])
+    return bad.unionByName(reused).distinct()

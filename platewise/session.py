@@ -64,3 +64,10 @@ def build_session(master: str = "local[*]", app: str = "platewise", **extra: str
     spark = builder.getOrCreate()
     shared_root(spark)
     return spark
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

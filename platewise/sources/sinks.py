@@ -72,7 +72,7 @@ def create_link_table(spark: SparkSession, location: str, name: str = LINK_TABLE
 def insert_links(spark: SparkSession, links: DataFrame, name: str = LINK_TABLE) -> int:
     """Append the links of ``links`` not yet stored in table ``name``.
 
-    Links are distinct on (utilisateur_id, jour); the anti join against the
+    Links are made distinct; the anti join on (utilisateur_id, jour) against the
     stored rows makes a rerun add nothing. The new rows are materialised
     before the append so the insert never reads the files it writes.
     Returns the number of rows added.
@@ -80,7 +80,7 @@ def insert_links(spark: SparkSession, links: DataFrame, name: str = LINK_TABLE)
     stored = spark.table(name).select("utilisateur_id", "jour")
     fresh = (
         links.select(*LINK_COLUMNS)
-        .dropDuplicates(["utilisateur_id", "jour"])
+        .distinct()
         .join(stored, ["utilisateur_id", "jour"], "left_anti")
         .select(
             F.col("utilisateur_id").cast("bigint"),
