@@ -29,13 +29,21 @@ USER_COLUMNS = ["utilisateur_id", "age", "sexe", "poids", "regime_alimentaire"]
 BROADCAST_DIET_LIMIT = 20_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_DIET_LIMIT) -> tuple[DataFrame, bool]:
+def is_small(df: DataFrame, limit: int = BROADCAST_DIET_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (an action over at most limit + 1 rows)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_DIET_LIMIT,
+                       small: bool | None = None) -> tuple[DataFrame, bool]:
     """``(F.broadcast(df), True)`` when ``df`` has at most ``limit`` rows, else ``(df, False)``.
 
-    The row count is an action over the (small) input; it is what proves the
-    broadcast is bounded.
+    The row count is what proves the broadcast is bounded. A caller that
+    already knows the bound (``small``), for example because ``df`` has at
+    most one row per row of a counted table, skips the count.
     """
-    small = df.limit(limit + 1).count() <= limit
+    if small is None:
+        small = is_small(df, limit)
     return (F.broadcast(df), True) if small else (df, False)
 
 
@@ -133,7 +141,8 @@ def fits(product_prefix: str = "", diet_prefix: str = "") -> Column:
 ENERGY_BAND = 10.0
 
 
-def eligible_pairs(products: DataFrame, diets: DataFrame, limit: int = BROADCAST_DIET_LIMIT) -> DataFrame:
+def eligible_pairs(products: DataFrame, diets: DataFrame, limit: int = BROADCAST_DIET_LIMIT,
+                   small: bool | None = None) -> DataFrame:
     """Every (diet, product row) where the product's 100 g fit the diet's caps.
 
     ``products`` carries the nutrient columns; ``diets`` carries ``regime``
@@ -142,7 +151,7 @@ def eligible_pairs(products: DataFrame, diets: DataFrame, limit: int = BROADCAST
     energy bands: each diet is repeated over the bands at or below its energy
     cap and joined by band, then the four caps are checked.
     """
-    d, small = broadcast_if_small(diets, limit)
+    d, small = broadcast_if_small(diets, limit, small)
     if small:
         return products.join(d, fits(), "inner")
     band = F.floor(F.col("energy_100g") / F.lit(ENERGY_BAND)).cast("bigint")

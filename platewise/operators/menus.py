@@ -75,30 +75,38 @@ def shared_menu(entries: DataFrame, days: list[int], items: int = ITEMS, fractio
 
 
 def numbered_pool(products: DataFrame, diets: DataFrame, buckets: int,
-                  seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+                  seed: int = SEED, small: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """Eligible entries per diet numbered ``pos`` 1..n, and ``n`` per diet.
 
     ``products`` are clean product rows, ``diets`` resolved diets. Diets with
-    no eligible entry are absent from both results.
+    no eligible entry are absent from both results. The eligible entries are
+    checkpointed to the shared folder once, since numbering reads them twice
+    (bucket counts and ranks) and the draw reads the result again.
     """
     entries = catalogue_entries(products)
-    pairs = eligible_pairs(entries, diets).select("regime", *CLEAN_COLUMNS, COPY_COL)
+    pairs = (
+        eligible_pairs(entries, diets, small=small)
+        .select("regime", *CLEAN_COLUMNS, COPY_COL)
+        .checkpoint(eager=True)
+    )
     order = entry_hash(seed, "pool", "regime")
     return number_within(pairs, ["regime"], order, CLEAN_COLUMNS + [COPY_COL], buckets)
 
 
-def matched_users(users: DataFrame, diets: DataFrame) -> DataFrame:
+def matched_users(users: DataFrame, diets: DataFrame, small: bool | None = None) -> DataFrame:
     """Clean users whose diet name equals a resolved diet exactly, with its caps."""
-    d, _ = broadcast_if_small(diets)
+    d, _ = broadcast_if_small(diets, small=small)
     return users.join(d, users["regime_alimentaire"] == d["regime"], "inner")
 
 
-def user_days(users: DataFrame, sizes: DataFrame, days: int, items: int, seed: int) -> DataFrame:
+def user_days(users: DataFrame, sizes: DataFrame, days: int, items: int, seed: int,
+              small: bool | None = None) -> DataFrame:
     """One row per (user, jour, slot) with the pool position to draw.
 
-    ``users`` carry ``regime``; ``sizes`` gives ``n`` per regime (n > 0).
+    ``users`` carry ``regime``; ``sizes`` gives ``n`` per regime (n > 0),
+    at most one row per diet, so it is as small as the diet table.
     """
-    s, _ = broadcast_if_small(sizes)
+    s, _ = broadcast_if_small(sizes, small=small)
     base = users.join(s, "regime", "inner")
     day = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("jour")
     slot = F.explode(F.sequence(F.lit(1), F.least(F.lit(items), F.col("n")).cast("int"))).alias("slot")
@@ -111,36 +119,43 @@ def user_days(users: DataFrame, sizes: DataFrame, days: int, items: int, seed: i
 
 
 def draw_menus(users: DataFrame, pool: DataFrame, sizes: DataFrame, days: int = DAYS,
-               items: int = ITEMS, seed: int = SEED) -> DataFrame:
+               items: int = ITEMS, seed: int = SEED, small: bool | None = None) -> DataFrame:
     """Personalised items: the user's columns, ``jour``, ``slot`` and the product columns.
 
     ``users`` are matched users (with ``regime`` and caps); ``pool`` and
     ``sizes`` come from :func:`numbered_pool`. A user whose diet has no
     eligible entry gets no rows.
     """
-    wanted = user_days(users, sizes, days, items, seed)
+    wanted = user_days(users, sizes, days, items, seed, small)
     picked = pool.select("regime", "pos", *CLEAN_COLUMNS, COPY_COL)
     return wanted.join(picked, ["regime", "pos"], "inner").drop("pos", "n")
 
 
-def _portion(totals: dict[str, Column]) -> Column:
-    """Largest whole gram portion (at most 100) keeping every capped total within its cap.
+def _add_portion(df: DataFrame, totals: dict[str, str], out: str = "portion_g") -> DataFrame:
+    """Add the largest whole gram portion (at most 100) keeping every capped total within its cap.
 
-    ``totals`` maps each cap column to the day's per-100 g total of its
-    nutrient. A zero total never binds. The floating-point estimate is
-    corrected by one gram either way so that the bound is exact.
+    ``totals`` maps each cap column to the column holding the day's
+    per-100 g total of its nutrient. A zero total never binds. The
+    floating-point estimate is corrected by one gram either way so that the
+    bound is exact; each step is its own column so no expression is copied.
     """
     def ok(p: Column) -> Column:
         cond = None
         for cap, t in totals.items():
-            term = t * p / F.lit(100.0) <= F.col(cap)
+            term = F.col(t) * p / F.lit(100.0) <= F.col(cap)
             cond = term if cond is None else cond & term
         return cond
 
-    ratios = [F.when(t > 0, F.lit(100.0) * F.col(cap) / t) for cap, t in totals.items()]
+    ratios = [F.when(F.col(t) > 0, F.lit(100.0) * F.col(cap) / F.col(t)) for cap, t in totals.items()]
     p0 = F.floor(F.least(F.lit(100.0), *ratios)).cast("int")
-    p1 = F.when((p0 < 100) & ok(p0 + 1), p0 + 1).otherwise(p0)
-    return F.when(ok(p1), p1).otherwise(p1 - 1)
+    p1 = F.when((F.col("_p0") < 100) & ok(F.col("_p0") + 1), F.col("_p0") + 1).otherwise(F.col("_p0"))
+    p2 = F.when(ok(F.col("_p1")), F.col("_p1")).otherwise(F.col("_p1") - 1)
+    return (
+        df.withColumn("_p0", p0)
+        .withColumn("_p1", p1)
+        .withColumn(out, p2.cast("int"))
+        .drop("_p0", "_p1")
+    )
 
 
 def fit_portions(items: DataFrame) -> DataFrame:
@@ -157,8 +172,7 @@ def fit_portions(items: DataFrame) -> DataFrame:
         F.sum("salt_100g").alias("_t_salt_100g"),
         *[F.first(c).alias(c) for c in CAPS],
     )
-    totals = {cap: F.col(f"_t_{n}") for cap, n in CAP_NUTRIENT.items()}
-    out = sums.withColumn("_p", _portion(totals))
+    out = _add_portion(sums, {cap: f"_t_{n}" for cap, n in CAP_NUTRIENT.items()}, "_p")
     scaled = {
         "carbohydrates_g": "_t_carbohydrates_100g",
         "proteins_g": "_t_proteins_100g",
@@ -178,8 +192,9 @@ def fit_portions(items: DataFrame) -> DataFrame:
 def with_portions(items: DataFrame) -> DataFrame:
     """Add ``portion_g`` to every item, computed over its user-day in one window."""
     day = Window.partitionBy("utilisateur_id", "jour")
-    totals = {cap: F.sum(n).over(day) for cap, n in CAP_NUTRIENT.items()}
-    return items.withColumn("portion_g", _portion(totals).cast("int"))
+    with_totals = items.withColumns({f"_t_{n}": F.sum(n).over(day) for n in CAP_NUTRIENT.values()})
+    totals = {cap: f"_t_{n}" for cap, n in CAP_NUTRIENT.items()}
+    return _add_portion(with_totals, totals).drop(*totals.values())
 
 
 def menu_links(items: DataFrame, days_per_block: int = DAYS) -> DataFrame:

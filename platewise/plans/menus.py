@@ -129,9 +129,10 @@ def menu_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_items(products: DataFrame, diets: DataFrame, users: DataFrame, buckets: int,
                seed: int = mn.SEED, days: int = mn.DAYS, items: int = mn.ITEMS) -> DataFrame:
     """Drawn items with the user's columns, diet caps, ``jour``, ``slot`` and product columns."""
-    pool, sizes = mn.numbered_pool(products, diets, buckets, seed)
-    matched = mn.matched_users(users, diets)
-    return mn.draw_menus(matched, pool, sizes, days, items, seed)
+    small = dt.is_small(diets)
+    pool, sizes = mn.numbered_pool(products, diets, buckets, seed, small)
+    matched = mn.matched_users(users, diets, small)
+    return mn.draw_menus(matched, pool, sizes, days, items, seed, small)
 
 
 def _items(spark: SparkSession, data_dir: str, seed: int, days: int = mn.DAYS) -> DataFrame:
@@ -190,10 +191,12 @@ def no_menu_reasons(users_raw: DataFrame, users: DataFrame, diets_raw: DataFrame
     ``incomplete_profile``, ``unknown_diet``, ``malformed_diet``, ``no_eligible_product``.
     """
     clean_ids = users.select("utilisateur_id", F.lit(True).alias("_clean"))
-    names, _ = dt.broadcast_if_small(diets_raw.select(F.col("regime").alias("_named")).distinct())
-    resolved, _ = dt.broadcast_if_small(diets.select(F.col("regime").alias("_resolved")))
-    counts = dt.eligible_pairs(products, diets).groupBy("regime").agg(F.count(F.lit(1)).alias("_n"))
-    counts, _ = dt.broadcast_if_small(counts.select(F.col("regime").alias("_counted"), "_n"))
+    # Every diet-side table below has at most one row per raw diet row.
+    small = dt.is_small(diets_raw)
+    names, _ = dt.broadcast_if_small(diets_raw.select(F.col("regime").alias("_named")).distinct(), small=small)
+    resolved, _ = dt.broadcast_if_small(diets.select(F.col("regime").alias("_resolved")), small=small)
+    counts = dt.eligible_pairs(products, diets, small=small).groupBy("regime").agg(F.count(F.lit(1)).alias("_n"))
+    counts, _ = dt.broadcast_if_small(counts.select(F.col("regime").alias("_counted"), "_n"), small=small)
     r = F.col("regime_alimentaire")
     tagged = (
         users_raw.select(F.col("utilisateur_id").cast("bigint"), "regime_alimentaire")

@@ -39,7 +39,8 @@ def start_new_user_menus(spark: SparkSession, users: DataFrame, products: DataFr
     ``products`` are clean product rows and ``diets`` resolved diets (both
     static). Menu rows have the published columns (see ``menus.menu_rows``).
     """
-    pool, sizes = mn.numbered_pool(products, diets, BUCKETS, seed)
+    small = dt.is_small(diets)
+    pool, sizes = mn.numbered_pool(products, diets, BUCKETS, seed, small)
     pool = pool.checkpoint(eager=True)
     sizes = sizes.checkpoint(eager=True)
     diets = diets.checkpoint(eager=True)
@@ -47,7 +48,7 @@ def start_new_user_menus(spark: SparkSession, users: DataFrame, products: DataFr
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         clean = dt.clean_users(batch)
-        items = mn.draw_menus(mn.matched_users(clean, diets), pool, sizes, seed=seed)
+        items = mn.draw_menus(mn.matched_users(clean, diets, small), pool, sizes, seed=seed, small=small)
         folder = os.path.join(output, f"batch_id={batch_id}")
         mn.menu_rows(items).write.mode("overwrite").parquet(folder)
         stored = spark.read.parquet(folder)
