@@ -26,6 +26,7 @@ from platewise.functions.hashing import stable_hash
 from platewise.operators.catalogue import CLEAN_COLUMNS
 from platewise.operators.diets import CAPS, CAP_NUTRIENT, broadcast_if_small, eligible_pairs
 from platewise.operators.entries import COPY_COL, number_within, pool_entries
+from platewise.session import materialize
 
 DAYS = 7
 ITEMS = 7
@@ -80,14 +81,13 @@ def numbered_pool(products: DataFrame, diets: DataFrame, buckets: int,
 
     ``products`` are clean product rows, ``diets`` resolved diets. Diets with
     no eligible entry are absent from both results. The eligible entries are
-    checkpointed to the shared folder once, since numbering reads them twice
+    written once to the shared folder, since numbering reads them twice
     (bucket counts and ranks) and the draw reads the result again.
     """
     entries = catalogue_entries(products)
-    pairs = (
-        eligible_pairs(entries, diets, small=small)
-        .select("regime", *CLEAN_COLUMNS, COPY_COL)
-        .checkpoint(eager=True)
+    pairs = materialize(
+        eligible_pairs(entries, diets, small=small).select("regime", *CLEAN_COLUMNS, COPY_COL),
+        "eligible_entries",
     )
     order = entry_hash(seed, "pool", "regime")
     return number_within(pairs, ["regime"], order, CLEAN_COLUMNS + [COPY_COL], buckets)

@@ -71,3 +71,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared folder and return it read back.
+
+    Cuts the lineage like ``checkpoint()`` but stores columnar, compressed
+    files that later scans prune and filter; the folder is fresh per call.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
