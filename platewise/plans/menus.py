@@ -12,6 +12,7 @@ from platewise.operators import catalogue as cat
 from platewise.operators import diets as dt
 from platewise.operators import menus as mn
 from platewise.operators.entries import COPY_COL, default_buckets, pool_entries
+from platewise.operators.scalars import with_scalar
 from platewise.session import work_path
 from platewise.sources.sinks import (
     LINK_TABLE,
@@ -284,13 +285,19 @@ def link_table_insert(spark: SparkSession, data_dir: str, location: str | None =
     return spark.table(LINK_TABLE)
 
 
-def create_link_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the link table twice at a fresh location; return its column names and types."""
+def create_link_table_job(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
+    """Create the link table, fill it from the drawn menus, create it again; describe what is stored.
+
+    The second creation must keep the table and its rows. Returns one row
+    per column (name and type) with ``n_rows``, the number of stored links.
+    """
     location = work_path(spark, "link_table")
     create_link_table(spark, location)
+    insert_links(spark, mn.menu_links(_items(spark, data_dir, seed)))
     table = create_link_table(spark, location)
     rows = [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
-    return spark.createDataFrame(rows, "column_name string, data_type string")
+    columns = spark.createDataFrame(rows, "column_name string, data_type string")
+    return with_scalar(columns, table.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")))
 
 
 def compliance_violations(published: DataFrame, diets: DataFrame, tolerance: float = 1e-9) -> DataFrame:

@@ -159,3 +159,10 @@ def test_compliance_check_reports_breaks(spark):
                                  "max_proteines_g int, max_lipides_g int, max_calories int")
     bad = menus.compliance_violations(published, caps).collect()
     assert [(r.nutrient, r.total, r.cap) for r in bad] == [("energy", 1000.0, 800)]
+
+
+def test_link_table_creation_keeps_stored_links(spark, small_dir):
+    out = {r.column_name: (r.data_type, r.n_rows) for r in menus.create_link_table_job(spark, small_dir).collect()}
+    assert {k: v[0] for k, v in out.items()} == {"utilisateur_id": "bigint", "menu_id": "bigint", "jour": "int"}
+    links = menus.user_menu_links(spark, small_dir).select("utilisateur_id", "jour").distinct().count()
+    assert links > 0 and {v[1] for v in out.values()} == {links}
