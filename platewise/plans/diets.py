@@ -10,7 +10,9 @@ from platewise.functions.text import norm_key
 from platewise.operators import catalogue as cat
 from platewise.operators import diets as dt
 from platewise.operators.scalars import with_scalar
-from platewise.sources.tables import DIET_CAPS, USER_PROFILES, read_table
+from platewise.session import work_path
+from platewise.sources.sinks import write_csv
+from platewise.sources.tables import DIET_CAPS, USER_PROFILES, read_diets_csv, read_table, read_users_csv
 from platewise.plans.catalogue import clean_products
 
 
@@ -256,6 +258,33 @@ def user_diet_match_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select("utilisateur_id", "regime_alimentaire", matched.alias("matched_regime"), method.alias("method"))
 
 
+# Delimited exports of the diet and user tables.
+
+def _as_text(df: DataFrame) -> DataFrame:
+    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
+def scan_diets_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the diet table as a comma-separated export and read it back by header as text.
+
+    Exercises the diet reader on the real table: values come back as
+    written, except that empty text reads as null, as in any headed CSV.
+    """
+    folder = folder or work_path(spark, "diets_csv")
+    write_csv(_as_text(raw_diets(spark, data_dir)), folder)
+    return read_diets_csv(spark, folder)
+
+
+def scan_users_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the user table as a comma-separated export and read it back by header as text.
+
+    Ids and sign-up times return in their text form; empty text reads as null.
+    """
+    folder = folder or work_path(spark, "users_csv")
+    write_csv(_as_text(raw_users(spark, data_dir)), folder)
+    return read_users_csv(spark, folder)
+
+
 # Single steps of the diet and user chains.
 
 def drop_incomplete_diets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from platewise.functions.parsing import read_decimal, read_number, truncated_int
 from platewise.operators import catalogue as cat
 from platewise.operators import diets as dt
+from platewise.plans import catalogue as catalogue_jobs
+from platewise.plans import diets as diet_jobs
 
 
 def one_col(spark, values):
@@ -112,3 +114,22 @@ def test_eligibility_paths_agree(spark, small_dir):
     cols = ["regime"] + cat.CLEAN_COLUMNS
     assert broadcast.select(*cols).exceptAll(banded.select(*cols)).count() == 0
     assert banded.select(*cols).exceptAll(broadcast.select(*cols)).count() == 0
+
+
+
+def _text_rows(df):
+    return sorted(tuple("" if v is None else v for v in r) for r in df.collect())
+
+
+def test_delimited_exports_read_back_as_written(spark, odd_dir):
+    for job, raw in [
+        (catalogue_jobs.scan_products_tsv, catalogue_jobs.raw_products),
+        (diet_jobs.scan_diets_csv, diet_jobs.raw_diets),
+        (diet_jobs.scan_users_csv, diet_jobs.raw_users),
+    ]:
+        back = job(spark, odd_dir)
+        source = raw(spark, odd_dir)
+        assert back.columns == source.columns
+        assert all(t == "string" for _, t in back.dtypes)
+        text = source.select(*[F.col(c).cast("string") for c in source.columns])
+        assert _text_rows(back) == _text_rows(text)
