@@ -166,3 +166,38 @@ def test_link_table_creation_keeps_stored_links(spark, small_dir):
     assert {k: v[0] for k, v in out.items()} == {"utilisateur_id": "bigint", "menu_id": "bigint", "jour": "int"}
     links = menus.user_menu_links(spark, small_dir).select("utilisateur_id", "jour").distinct().count()
     assert links > 0 and {v[1] for v in out.values()} == {links}
+
+
+def test_csv_sink_and_view_give_the_weekly_menu(spark, small_dir):
+    week = rows_of(menus.weekly_menu(spark, small_dir))
+    assert week
+    assert rows_of(menus.sink_menu_csv(spark, small_dir)) == week
+    assert rows_of(menus.menu_sql_view(spark, small_dir)) == week
+
+
+def test_limit_takes_first_sampled_entries(spark, small_dir):
+    top = menus.limit_products(spark, small_dir)
+    sample = rows_of(menus.sample_products(spark, small_dir))
+    got = rows_of(top)
+    assert len(got) == min(7, len(sample))
+    remaining = list(sample)
+    for r in got:
+        remaining.remove(r)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert rows_of(menus.limit_products(spark, small_dir)) == got
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_menu_details_carry_links_and_portions(spark, small_dir):
+    details = menus.user_menu_details(spark, small_dir).toPandas()
+    items = menus.personalized_menu(spark, small_dir).toPandas()
+    portions = menus.fit_daily_caps(spark, small_dir).toPandas()
+    key = ["utilisateur_id", "jour", "slot"]
+    assert not details.duplicated(key).any() and len(details) == len(items)
+    assert (details.menu_id == details.utilisateur_id * 7 + details.jour - 1).all()
+    merged = details.merge(portions, on=["utilisateur_id", "jour"], suffixes=("", "_day"))
+    assert len(merged) == len(details) and (merged.portion_g == merged.portion_g_day).all()
+    both = details.merge(items, on=key, suffixes=("", "_item"))
+    assert len(both) == len(items) and (both.code.fillna("") == both.code_item.fillna("")).all()
