@@ -77,7 +77,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def materialize(df, name: str):
+def materialize(df, name: str, **options: str):
     """Write ``df`` as Parquet under the shared folder and return it read back.
 
     Cuts the lineage like ``checkpoint()`` but stores columnar, compressed
@@ -85,5 +85,5 @@ def materialize(df, name: str):
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**options).parquet(path)
     return spark.read.parquet(path)
