@@ -9,11 +9,13 @@ then agree in a register with probability equal to their weighted Jaccard
 similarity. Since a large weight is one more process, not one more per unit,
 very frequent shingles stay cheap.
 
-Signatures are cut into bands. Documents that share a band are compared with
-one leader of the bucket by exact bag overlap; those that are not close to it
-are dealt anew by one more register and get another leader, until no bucket has
-two documents left. So no bucket is ever compared pair by pair, and copies are
-linked through their leaders.
+Signatures are cut into bands, and documents that share a band meet in a
+bucket. Each is compared, by exact bag overlap, with the bucket's leader: the
+document that meets the most others, which among edited copies is the one they
+were made from. While a bucket holds a document without any link, its documents
+but the leader are dealt anew by further registers, which keeps close ones
+together, and get another leader. So no bucket is ever compared pair by pair,
+and copies are linked through their leaders.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from platewise.llm.text import Memo, map_columns, mix, shingles, word_memo
 from platewise.session import materialize
 
 SIMILARITY = 0.8
-BANDS, ROWS = 24, 4
+BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
 
 _STEP = 0x9E3779B97F4A7C15
@@ -137,6 +139,42 @@ def _close(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     return map_columns(pairs.join(texts, "a").join(others, "b").select("a", "b", "left", "right"), start, "a long, b long")
 
 
+def _links(signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of close texts that connect each class of near copies."""
+    band = F.explode(F.array(*(F.xxhash64(F.lit(b), F.slice("signature", b * ROWS + 1, ROWS)) for b in range(BANDS))))
+    banded = signed.select("id", band.alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # At most one bucket a band for each document, so these lists are short.
+    met = banded.join(shared, "bucket").groupBy("id").agg(F.sum("n").alias("meets"), F.collect_list("bucket").alias("buckets"))
+    met = materialize(met.join(signed, "id"), "documents-that-meet")
+    texts = materialize(docs.join(met.select("id"), "id").dropDuplicates(["id"]), "texts-that-meet")
+    members = met.select("id", "meets", F.explode("buckets").alias("bucket"))
+    links, used = None, 0
+    while True:
+        first = F.max(F.struct("meets", F.xxhash64("id").alias("draw"), "id")).alias("first")
+        buckets = members.groupBy("bucket").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
+        led = materialize(
+            members.join(buckets.select("bucket", F.col("first.id").alias("leader")), "bucket").where("id <> leader"), "led"
+        )
+        pairs = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+        if links is not None:
+            linked = links.select(F.explode(F.array("a", "b")).alias("a")).distinct()
+            linked = linked.withColumn("known", F.lit(True))
+            others = linked.select(F.col("a").alias("b"), F.col("known").alias("known_b"))
+            pairs = pairs.join(linked, "a", "left").join(others, "b", "left").where("known IS NULL OR known_b IS NULL")
+            pairs = materialize(pairs.select("a", "b"), "pairs")
+            if pairs.isEmpty():
+                return links
+        close = materialize(_close(pairs, texts, similarity), "close-pairs")
+        links = close if links is None else links.union(close)
+        # Each step asks for one register more than the last, so large buckets fall apart quickly.
+        step = [F.element_at("signature", (used + k) * 7 % REGISTERS + 1) for k in range(int((2 * used) ** 0.5) + 1)]
+        used += len(step)
+        members = led.join(met.select("id", "signature"), "id").select(
+            "id", "meets", F.xxhash64("bucket", "leader", *step).alias("bucket")
+        )
+
+
 def find_near_duplicates(
     docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
@@ -150,40 +188,12 @@ def find_near_duplicates(
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
     signed = materialize(_signatures(docs), "signatures")
     first = materialize(signed.groupBy("content").agg(F.min("id").alias("id")), "distinct-texts")
-    distinct = signed.join(first, ["content", "id"]).dropDuplicates(["id"]).select("id", "signature")
-
-    band = F.explode(F.array(*(
-        F.xxhash64(F.lit(b), F.slice("signature", b * ROWS + 1, ROWS)) for b in range(BANDS)
-    )))
-    waiting = distinct.select("id", band.alias("bucket"))
-    links, texts, step = None, None, 0
-    while True:
-        # The leader is drawn by hash, not by id, and is the same in all buckets that share it.
-        rank = F.struct(F.xxhash64("id").alias("draw"), F.col("id").alias("leader"))
-        buckets = waiting.groupBy("bucket").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        members = materialize(
-            waiting.join(buckets.select("bucket", "first.leader"), "bucket").where("id <> leader"), "bucket-members"
-        )
-        if members.isEmpty():
-            break
-        pairs = members.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-        if texts is None:  # later steps only see documents of this one
-            met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-            texts = materialize(docs.join(met, "id").dropDuplicates(["id"]), "texts-to-compare")
-        close = materialize(_close(pairs, texts, similarity), "close-pairs")
-        links = close if links is None else links.union(close)
-        apart = members.join(close.select(F.col("a").alias("id"), F.col("b").alias("leader")), ["id", "leader"], "left_anti")
-        extra = F.element_at("signature", F.pmod(F.col("bucket") + step, F.lit(REGISTERS)).cast("int") + 1)
-        waiting = apart.join(distinct, "id").select("id", F.xxhash64("bucket", "leader", extra).alias("bucket"))
-        step += 1
+    distinct = materialize(signed.join(first, ["content", "id"]).select("id", "signature").dropDuplicates(["id"]), "signatures")
+    links = _links(distinct, docs, similarity)
 
     groups = first.select("content", F.col("id").alias("node"))
-    if links is not None:
-        found = connected_components(links)
-        groups = groups.join(found, "node", "left")
-        groups = groups.select("content", F.coalesce("component", "node").alias("cluster"))
-    else:
-        groups = groups.select("content", F.col("node").alias("cluster"))
+    groups = groups.join(connected_components(links), "node", "left")
+    groups = groups.select("content", F.coalesce("component", "node").alias("cluster"))
     classes = signed.select("id", "content").join(groups, "content").groupBy("id").agg(F.min("cluster").alias("cluster"))
     return (
         docs.select("id").join(classes, "id", "left")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.text import map_columns
-from platewise.llm.tokens import Encoder
+from platewise.llm.tokens import encoder
 from platewise.session import materialize
 
 CAPACITY = 1024
@@ -54,12 +54,12 @@ def cut(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_col
     """
 
     def start():
-        encoder, made = Encoder(tokenizer_file), TaskContext.get().partitionId() << 36
+        encode, made = encoder(tokenizer_file).encode, TaskContext.get().partitionId() << 36
 
         def work(keys, texts):
             nonlocal made
             out = {name: [] for name in ("row", id_column, "piece", "start", "length", "ids_crc32", "ids")}
-            for key, ids in zip(keys, encoder.encode(texts)):
+            for key, ids in zip(keys, encode(texts)):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):

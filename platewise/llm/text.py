@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,13 @@ def _arrow(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _slices(batch: pa.RecordBatch, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of about ``limit`` bytes, so that the values of long texts fit in memory."""
+    rows = max(1, int(batch.num_rows * limit / max(batch.nbytes, limit)))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def map_columns(df: DataFrame, start: Callable[[], Callable[..., dict]], schema: str) -> DataFrame:
     """Turns the columns of ``df`` into those of ``schema``, batch by batch, on executors.
 
@@ -87,7 +95,7 @@ def map_columns(df: DataFrame, start: Callable[[], Callable[..., dict]], schema:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             out = work(*(column.to_pylist() for column in batch.columns))
             yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
@@ -107,7 +115,7 @@ def add_columns(df: DataFrame, inputs: list[str], start: Callable[[], Callable[.
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             out = work(*(batch.column(i).to_pylist() for i in at))
             added = [pa.array(out[f.name], f.type) for f in arrow]
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, *arrow.names])

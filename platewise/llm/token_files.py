@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.text import map_columns
-from platewise.llm.tokens import Encoder
+from platewise.llm.tokens import encoder
 from platewise.llm.warc import open_folder
 from platewise.session import materialize
 
@@ -176,24 +176,24 @@ class TokenFileReader:
             yield from np.split(self.code.decode(data, starts, held), np.cumsum(sizes[lo:hi])[:-1])
 
 
-def _encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``id`` and ``ids`` (little-endian, four bytes each) of every document."""
+def _encode(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:
+    """``id`` and ``ids`` (integers of numpy type ``kind``) of every document."""
 
     def start():
-        encoder = Encoder(tokenizer_file)
-        end = np.array([end_id], "<u4").tobytes()
-        return lambda keys, texts: {"id": keys, "ids": [ids.astype("<u4").tobytes() + end for ids in encoder.encode(texts)]}
+        encode = encoder(tokenizer_file).encode
+        end = np.array([end_id], kind).tobytes()
+        return lambda keys, texts: {"id": keys, "ids": [ids.astype(kind).tobytes() + end for ids in encode(texts)]}
 
     return map_columns(docs, start, "id long, ids binary")
 
 
-def count_ids(encoded: DataFrame) -> np.ndarray:
+def count_ids(encoded: DataFrame, kind: str) -> np.ndarray:
     """How often each id occurs; every task sends one row per id it has seen."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"))
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), kind))
             total = np.pad(total, (0, max(0, len(found) - len(total))))
             total[: len(found)] += found
         used = np.flatnonzero(total)
@@ -218,8 +218,9 @@ def write_token_files(
     those of attempts that finished are listed.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    encoded = materialize(_encode(docs, tokenizer_file, end_id), "token-ids", compression="zstd")
-    lengths = docs.sparkSession.sparkContext.broadcast(code_lengths(count_ids(encoded)))
+    kind = "<u2" if max(end_id, encoder(tokenizer_file).tokenizer.get_vocab_size()) < 1 << 16 else "<u4"
+    encoded = materialize(_encode(docs, tokenizer_file, end_id, kind), "token-ids", compression="zstd")
+    lengths = docs.sparkSession.sparkContext.broadcast(code_lengths(count_ids(encoded, kind)))
     parts = max(1, -(-encoded.count() // file_documents))
     shares = [i / parts for i in range(1, parts)]
     bounds = sorted(set(encoded.agg(F.percentile_approx("id", shares, 20 * parts)).first()[0] or [])) if shares else []
@@ -246,7 +247,7 @@ def write_token_files(
                     name = f"{place:08d}-{uuid.uuid4().hex}.tok"
                     held = {place: [name, 0, TokenFileWriter(store.open_output_stream(f"{root}/{name}", compression=None), code)]}
                     listed.append((place, held[place]))
-                documents = [np.frombuffer(x, "<u4") for x in batch.column(2).slice(lo, hi - lo).to_pylist()]
+                documents = [np.frombuffer(x, kind) for x in batch.column(2).slice(lo, hi - lo).to_pylist()]
                 for at in range(0, len(documents), 500):
                     held[place][2].add(batch.column(1).slice(lo + at, min(500, hi - lo - at)).to_pylist(), documents[at : at + 500])
                 held[place][1] += sum(map(len, documents))

@@ -1,38 +1,36 @@
 """Token ids of whole texts with a byte-level BPE tokenizer file.
 
-Byte-level BPE never merges across the pieces its split pattern cuts, and most
-pieces of a corpus repeat, so each distinct piece is encoded once by the
-``tokenizers`` library and looked up afterwards. Texts with characters outside
-the ranges where Python's classes and the tokenizer's split pattern surely
-agree go to the library whole; both ways give the same ids.
+Byte-level BPE cuts a text before merging anything, and always cuts before a
+single space that stands between two visible characters. So a text is split
+there, each distinct part is encoded once by the ``tokenizers`` library, and
+repeats are looked up: the ids are those of the whole text.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 
-from platewise.llm.text import Memo
-
-_UNSURE = re.compile(r"[^\t-\r\x20-ɏ‐-‧‰-⁞€]")
-_NUMBER = "0-9²³¹¼-¾"
-_LETTER = rf"[^\W_{_NUMBER}]"
-_PIECE = re.compile(
-    rf"'(?:[stmd]|re|ve|ll)| ?{_LETTER}+| ?[{_NUMBER}]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
-)
-_WORD = re.compile(rf" {_LETTER}+")
+_WIDE_SPACE = re.compile(r"\s\s")
+_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
 class Encoder:
-    """Encodes texts to uint32 ids; strings that look like special tokens are ordinary text."""
+    """Encodes texts to uint32 ids; strings that look like special tokens are ordinary text.
+
+    Remembers the ids of at most ``limit`` parts of up to ``longest`` characters.
+    """
 
-    def __init__(self, tokenizer_file: str, limit: int = 600_000):
+    def __init__(self, tokenizer_file: str, limit: int = 1_000_000, longest: int = 32):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.known = Memo(lambda piece: self._library([piece])[0], limit)
+        self.limit, self.longest = limit, longest
+        self.known: dict[str, bytes] = {}  # each part with the space before it
+        self.signs = dict(zip(".,", self._library([".", ","])))
         # Every character of a byte-level token stands for one byte.
         size = self.tokenizer.get_vocab_size()
         self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], np.int64)
@@ -41,39 +39,48 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, np.uint32).tobytes() for x in found]
 
-    def _joined(self, words: list[str], together: int = 1000) -> list[bytes]:
-        """Ids of words that each start with a space, encoded many to a string and cut apart by length."""
-        out: list[bytes] = []
-        groups = [words[lo : lo + together] for lo in range(0, len(words), together)]
-        for group, ids in zip(groups, self._library(["".join(g) for g in groups])):
-            ends = np.cumsum([len(w.encode()) for w in group])
+    def _learn(self, parts: set[str], together: int = 1000) -> dict[str, bytes]:
+        """Ids of new parts, encoded many to a string and cut apart by their length in bytes."""
+        new, encoded = [], {}
+        for part in parts:
+            # A full stop or comma after a word is a piece of its own.
+            if part[-1] in self.signs and part[-2:-1].isalpha() and (word := self.known.get(part[:-1])):
+                encoded[part] = word + self.signs[part[-1]]
+            else:
+                new.append(part)
+        groups = [new[lo : lo + together] for lo in range(0, len(new), together)]
+        for group, ids in zip(groups, self._library([f" {' '.join(g)}" for g in groups])):
+            ends = np.cumsum([len(p.encode()) + 1 for p in group])
             reached = np.cumsum(self.token_bytes[np.frombuffer(ids, np.uint32)])
             cuts = [0, *(4 * (np.searchsorted(reached, ends) + 1)).tolist()]
-            out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-        return out
-
-    def _learn(self, pieces: set[str]) -> None:
-        new = [p for p in pieces if p not in self.known and len(p) <= self.known.longest]
-        if len(self.known) + len(new) > self.known.limit:
+            encoded.update((p, ids[a:b]) for p, a, b in zip(group, cuts, cuts[1:]))
+        if len(self.known) + len(encoded) > self.limit:
             self.known.clear()
-            new = [p for p in pieces if len(p) <= self.known.longest]
-        words = [p for p in new if _WORD.fullmatch(p)]
-        self.known.update(zip(words, self._joined(words)))
-        rest = [p for p in new if p not in self.known]
-        self.known.update(zip(rest, self._library(rest)))
+        self.known.update((p, ids) for p, ids in encoded.items() if len(p) <= self.longest)
+        return encoded
 
-    def encode(self, texts: list[str | None], together: int = 200) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None], together: int = 500) -> list[np.ndarray]:
         """Ids per text; null and empty texts have none."""
         out: list[np.ndarray] = []
         for lo in range(0, len(texts), together):
-            split = [None if not t or _UNSURE.search(t) else _PIECE.findall(t) for t in texts[lo : lo + together]]
-            self._learn({p for pieces in split if pieces for p in pieces})
-            for text, pieces in zip(texts[lo : lo + together], split):
-                if not text:
-                    ids = b""
-                elif pieces is None:
-                    ids = self._library([text])[0]
-                else:
-                    ids = b"".join(map(self.known.__getitem__, pieces))
-                out.append(np.frombuffer(ids, np.uint32))
+            split = [self._split(t or "") for t in texts[lo : lo + together]]
+            # Nothing stands before the first part, so it is encoded as it is.
+            found = [[first, *map(self.known.get, parts[1:])] for first, parts in zip(self._library([p[0] for p in split]), split)]
+            new = self._learn({p for ids, parts in zip(found, split) if None in ids for p, i in zip(parts, ids) if i is None})
+            for ids, parts in zip(found, split):
+                if None in ids:
+                    ids = [new[p] if i is None else i for p, i in zip(parts, ids)]
+                out.append(np.frombuffer(b"".join(ids), np.uint32))
         return out
+
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        if _WIDE_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace():
+            return _SINGLE_SPACE.split(text)
+        return text.split(" ")
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_file: str) -> Encoder:
+    """The encoder of this process, which keeps the parts it has learned from one task to the next."""
+    return Encoder(tokenizer_file)
