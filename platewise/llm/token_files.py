@@ -288,4 +288,4 @@ def read_token_files(files: DataFrame, folder: str, id_column: str = "doc_id", k
                         rows = []
 
     schema = f"`{id_column}` long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * keep_ids
-    return files.select("file", "before").repartition(F.col("file")).mapInArrow(read, schema)
+    return files.select("file", "before").repartition(max(1, files.count()), "file").mapInArrow(read, schema)

@@ -9,6 +9,7 @@ repeats are looked up: the ids are those of the whole text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,13 +18,22 @@ _WIDE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _places(ids: list[bytes | None]) -> Iterator[int]:
+    """Where ids are missing."""
+    at = -1
+    for _ in range(ids.count(None)):
+        yield (at := ids.index(None, at + 1))
+
+
 class Encoder:
     """Encodes texts to uint32 ids; strings that look like special tokens are ordinary text.
 
-    Remembers the ids of at most ``limit`` parts of up to ``longest`` characters.
+    Remembers the ids of about ``limit`` parts of up to ``longest`` characters,
+    the first it meets, among which are the frequent ones. It starts afresh when
+    most parts of the texts are new to it.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_000_000, longest: int = 32):
+    def __init__(self, tokenizer_file: str, limit: int = 800_000, longest: int = 32):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -54,9 +64,8 @@ class Encoder:
             reached = np.cumsum(self.token_bytes[np.frombuffer(ids, np.uint32)])
             cuts = [0, *(4 * (np.searchsorted(reached, ends) + 1)).tolist()]
             encoded.update((p, ids[a:b]) for p, a, b in zip(group, cuts, cuts[1:]))
-        if len(self.known) + len(encoded) > self.limit:
-            self.known.clear()
-        self.known.update((p, ids) for p, ids in encoded.items() if len(p) <= self.longest)
+        if len(self.known) < self.limit:
+            self.known.update((p, ids) for p, ids in encoded.items() if len(p) <= self.longest)
         return encoded
 
     def encode(self, texts: list[str | None], together: int = 500) -> list[np.ndarray]:
@@ -65,11 +74,15 @@ class Encoder:
         for lo in range(0, len(texts), together):
             split = [self._split(t or "") for t in texts[lo : lo + together]]
             # Nothing stands before the first part, so it is encoded as it is.
-            found = [[first, *map(self.known.get, parts[1:])] for first, parts in zip(self._library([p[0] for p in split]), split)]
-            new = self._learn({p for ids, parts in zip(found, split) if None in ids for p, i in zip(parts, ids) if i is None})
-            for ids, parts in zip(found, split):
-                if None in ids:
-                    ids = [new[p] if i is None else i for p, i in zip(parts, ids)]
+            firsts = self._library([parts[0] for parts in split])
+            found = [[first, *map(self.known.get, parts[1:])] for first, parts in zip(firsts, split)]
+            missing = [list(_places(ids)) for ids in found]
+            if len(self.known) >= self.limit and 2 * sum(map(len, missing)) > sum(map(len, found)):
+                self.known.clear()
+            new = self._learn({parts[i] for parts, places in zip(split, missing) for i in places})
+            for ids, parts, places in zip(found, split, missing):
+                for i in places:
+                    ids[i] = new[parts[i]]
                 out.append(np.frombuffer(b"".join(ids), np.uint32))
         return out
 
