@@ -80,7 +80,7 @@ class Model:
         symbols = np.zeros(256, np.uint8)
         symbols[known] = np.arange(2, len(known) + 2)
         width = len(known) + 2
-        starts, tables, rows = [], [], 0
+        starts, tables, rows = [], [np.empty((0, width), np.int64)], 0
         for _, text in sorted(texts.items()):
             moves = suffix_automaton(text)
             table = np.full((len(moves), width), -1, np.int64)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.llm.text import map_columns
+from platewise.llm.text import add_columns, map_columns
 from platewise.llm.tokens import encoder
 from platewise.llm.warc import open_folder
 from platewise.session import materialize
@@ -75,7 +75,7 @@ class Code:
         self.codes = np.zeros(len(lengths), np.int64)
         self.codes[ids] = first >> (longest - self.lengths[ids])
         table = np.repeat(ids << 5 | self.lengths[ids], room)
-        self.table = np.zeros(1 << longest, np.int64)
+        self.table = np.zeros(1 << longest, np.int32)
         self.table[: len(table)] = table
 
     def encode(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
@@ -224,12 +224,10 @@ def write_token_files(
     parts = max(1, -(-encoded.count() // file_documents))
     shares = [i / parts for i in range(1, parts)]
     bounds = sorted(set(encoded.agg(F.percentile_approx("id", shares, 20 * parts)).first()[0] or [])) if shares else []
+    bounds = np.array(bounds, np.int64)
 
-    def coded():
-        return lambda keys, ids: {
-            "place": np.searchsorted(bounds, [-(2**63) if k is None else k for k in keys], "right") if bounds else [0] * len(keys),
-            "id": keys, "ids": ids,
-        }
+    def placed():
+        return lambda keys: {"place": np.searchsorted(bounds, [-(2**63) if k is None else k for k in keys], "right")}
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
@@ -258,7 +256,7 @@ def write_token_files(
         kinds = (pa.int64(), pa.string(), pa.int64())
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["place", "file", "n_tokens"])
 
-    dealt = map_columns(encoded.select("id", "ids"), coded, "place long, id long, ids binary")
+    dealt = add_columns(encoded, ["id"], placed, "place long").select("place", "id", "ids")
     dealt = dealt.repartition(parts, "place").sortWithinPartitions("place", "id")
     files = dealt.mapInArrow(write, "place long, file string, n_tokens long")
     files.write.parquet(f"{folder}/files")
