@@ -139,6 +139,7 @@ def fits(product_prefix: str = "", diet_prefix: str = "") -> Column:
 
 # Energy bands of the fallback band join, in kcal per 100 g.
 ENERGY_BAND = 10.0
+MAX_ENERGY = 900
 
 
 def eligible_pairs(products: DataFrame, diets: DataFrame, limit: int = BROADCAST_DIET_LIMIT,
@@ -155,7 +156,8 @@ def eligible_pairs(products: DataFrame, diets: DataFrame, limit: int = BROADCAST
     if small:
         return products.join(d, fits(), "inner")
     band = F.floor(F.col("energy_100g") / F.lit(ENERGY_BAND)).cast("bigint")
-    top_band = F.floor(F.col("max_calories") / F.lit(ENERGY_BAND)).cast("bigint")
+    # No product has more energy than the clean range allows, so higher caps need no more bands.
+    top_band = F.floor(F.least(F.col("max_calories"), F.lit(MAX_ENERGY)) / F.lit(ENERGY_BAND)).cast("bigint")
     banded_diets = diets.filter(F.col("max_calories") >= 0).withColumn(
         "_band", F.explode(F.sequence(F.lit(0).cast("bigint"), top_band))
     )

@@ -9,7 +9,7 @@ metadata.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -69,14 +69,19 @@ def column_profile(df: DataFrame) -> DataFrame:
         .groupBy("pos", "column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.max("empty").alias("empty"))
     )
-    return (
-        per_value.groupBy("pos", "column_name")
+    # From the list of columns, so that an empty table has its rows too.
+    listed = df.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(df.schema.fields)], "pos int, column_name string")
+    counts = (
+        per_value.groupBy("pos")
         .agg(
             F.sum("n").alias("n_rows"),
             F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
             F.sum(F.when(F.col("empty"), F.col("n")).otherwise(0)).alias("n_empty"),
             F.count("value").alias("n_distinct"),
         )
+    )
+    return (
+        listed.join(counts, "pos", "left").fillna(0)
         .orderBy("pos")
         .select(
             "column_name",
@@ -84,11 +89,17 @@ def column_profile(df: DataFrame) -> DataFrame:
             F.col("n_null").cast("bigint"),
             F.col("n_empty").cast("bigint"),
             F.col("n_distinct").cast("bigint"),
-            (F.col("n_null") / F.col("n_rows")).alias("null_share"),
+            F.try_divide("n_null", "n_rows").alias("null_share"),
         )
     )
 
 
+def skipped_empty(c: str | Column) -> Column:
+    """1 when an empty text occurs, which sketches leave out, else 0."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(F.max((c == F.lit("")).cast("int")), F.lit(0))
+
+
 def approx_distinct_per_column(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-null values per column from one sketch pass.
 
@@ -105,7 +116,8 @@ def approx_distinct_per_column(df: DataFrame, lg_config_k: int = 14) -> DataFram
             v = F.unix_micros(F.col(f.name))
         else:
             v = F.col(f.name).cast("string")
-        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_config_k)).alias(f"c{i}"))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_config_k))
+        aggs.append((estimate + (skipped_empty(v) if t == "string" else F.lit(0))).alias(f"c{i}"))
     wide = df.agg(*aggs)
     stacked = F.explode(
         F.array(
@@ -139,8 +151,11 @@ def duplicate_codes(df: DataFrame, code: str = "code", name: str = "product_name
     covers much of the table is split over many tasks.
     """
     whole = F.struct(*[F.col(c) for c in df.columns])
+    # Few codes repeat, so whole rows are shuffled for those alone.
+    known = df.filter(F.col(code).isNotNull())
+    repeated = known.groupBy(code).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(code)
     return (
-        df.filter(F.col(code).isNotNull())
+        known.join(repeated, code, "left_semi")
         .groupBy(code)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

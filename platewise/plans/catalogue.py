@@ -16,7 +16,7 @@ from platewise.functions.parsing import is_missing, read_number
 from platewise.operators import catalogue as cat
 from platewise.operators import profiling as prof
 from platewise.session import work_path
-from platewise.sources.sinks import write_csv, write_parquet
+from platewise.sources.sinks import write_export, write_parquet
 from platewise.sources.tables import FOOD_PRODUCTS, read_catalogue_tsv, read_table
 
 # Text columns of the export that carry product information (all but the
@@ -212,5 +212,5 @@ def scan_products_tsv(spark: SparkSession, data_dir: str, folder: str | None = N
     folder = folder or work_path(spark, "catalogue_tsv")
     raw = raw_products(spark, data_dir)
     as_text = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
-    write_csv(as_text, folder, sep="\t")
+    write_export(as_text, folder, sep="\t")
     return read_catalogue_tsv(spark, folder)

@@ -11,7 +11,7 @@ from platewise.operators import catalogue as cat
 from platewise.operators import diets as dt
 from platewise.operators.scalars import with_scalar
 from platewise.session import work_path
-from platewise.sources.sinks import write_csv
+from platewise.sources.sinks import write_export
 from platewise.sources.tables import DIET_CAPS, USER_PROFILES, read_diets_csv, read_table, read_users_csv
 from platewise.plans.catalogue import clean_products
 
@@ -271,7 +271,7 @@ def scan_diets_csv(spark: SparkSession, data_dir: str, folder: str | None = None
     written, except that empty text reads as null, as in any headed CSV.
     """
     folder = folder or work_path(spark, "diets_csv")
-    write_csv(_as_text(raw_diets(spark, data_dir)), folder)
+    write_export(_as_text(raw_diets(spark, data_dir)), folder)
     return read_diets_csv(spark, folder)
 
 
@@ -281,7 +281,7 @@ def scan_users_csv(spark: SparkSession, data_dir: str, folder: str | None = None
     Ids and sign-up times return in their text form; empty text reads as null.
     """
     folder = folder or work_path(spark, "users_csv")
-    write_csv(_as_text(raw_users(spark, data_dir)), folder)
+    write_export(_as_text(raw_users(spark, data_dir)), folder)
     return read_users_csv(spark, folder)
 
 

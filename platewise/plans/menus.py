@@ -15,9 +15,9 @@ from platewise.operators.entries import COPY_COL, default_buckets, pool_entries
 from platewise.operators.scalars import with_scalar
 from platewise.session import work_path
 from platewise.sources.sinks import (
-    LINK_TABLE,
     create_link_table,
     insert_links,
+    link_table_at,
     read_csv,
     write_csv,
     write_parquet,
@@ -236,7 +236,7 @@ def _read_input(spark: SparkSession, path: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_path: str,
-            output_dir: str, seed: int = mn.SEED, link_table: str = LINK_TABLE) -> DataFrame:
+            output_dir: str, seed: int = mn.SEED, link_table: str | None = None) -> DataFrame:
     """Whole flow from the three raw inputs to stored menus, links and a no-menu report.
 
     Inputs are Parquet tables, tab-separated (``.tsv``) or comma-separated
@@ -257,7 +257,9 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
     write_csv(mn.menu_rows(items), menus_dir)
     stored = read_csv(spark, menus_dir, PUBLISHED_SCHEMA)
 
-    create_link_table(spark, os.path.join(output_dir, "links"), link_table)
+    links_dir = os.path.join(output_dir, "links")
+    link_table = link_table or link_table_at(spark, links_dir)
+    create_link_table(spark, links_dir, link_table)
     insert_links(spark, mn.menu_links(stored), link_table)
 
     write_parquet(no_menu_reasons(users_raw, users, diets_raw, diets, products), os.path.join(output_dir, "no_menu"))
@@ -278,11 +280,12 @@ def link_table_insert(spark: SparkSession, data_dir: str, location: str | None =
                       seed: int = mn.SEED) -> DataFrame:
     """Create the link table and insert each matched user's seven links twice; return its contents."""
     location = location or work_path(spark, "links")
+    name = link_table_at(spark, location)
     links = mn.menu_links(_items(spark, data_dir, seed))
     for _ in range(2):
-        create_link_table(spark, location)
-        insert_links(spark, links)
-    return spark.table(LINK_TABLE)
+        create_link_table(spark, location, name)
+        insert_links(spark, links, name)
+    return spark.table(name)
 
 
 def create_link_table_job(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
@@ -292,9 +295,10 @@ def create_link_table_job(spark: SparkSession, data_dir: str, seed: int = mn.SEE
     per column (name and type) with ``n_rows``, the number of stored links.
     """
     location = work_path(spark, "link_table")
-    create_link_table(spark, location)
-    insert_links(spark, mn.menu_links(_items(spark, data_dir, seed)))
-    table = create_link_table(spark, location)
+    name = link_table_at(spark, location)
+    create_link_table(spark, location, name)
+    insert_links(spark, mn.menu_links(_items(spark, data_dir, seed)), name)
+    table = create_link_table(spark, location, name)
     rows = [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
     columns = spark.createDataFrame(rows, "column_name string, data_type string")
     return with_scalar(columns, table.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import norm_words
 from platewise.operators import catalogue as cat
+from platewise.operators.profiling import skipped_empty
 from platewise.operators.scalars import with_scalar
 from platewise.plans.catalogue import raw_products
 
@@ -120,7 +121,7 @@ def approx_distinct_codes_per_country(spark: SparkSession, data_dir: str, lg_con
         "code", F.explode(countries()).alias("country")
     )
     return rows.groupBy("country").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("code", lg_config_k)).cast("double").alias("est_codes")
+        (F.hll_sketch_estimate(F.hll_sketch_agg("code", lg_config_k)) + skipped_empty("code")).cast("double").alias("est_codes")
     )
 
 

@@ -1,40 +1,40 @@
 """Writers for menus, quarantines, histories and the user-menu link table.
 
-CSV output keeps leading and trailing spaces and writes empty text as a
-quoted empty field, so a file read back with :func:`read_delimited` gives the
-written values. The link table is a catalog table over Parquet at an explicit
+CSV output keeps spaces and line breaks, doubles quotes inside quoted fields,
+and writes null as ``\\N`` and empty text as a quoted empty field, so
+:func:`read_csv` gives the written values. The link table is a catalog table over Parquet at an explicit
 location, created when absent and appended to with only links not yet stored.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_FAITHFUL = {
+    "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "escape": '"', "nullValue": "\\N", "lineSep": "\n",
+}
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Replace the folder at ``path`` with ``df`` as headed CSV."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**_FAITHFUL, sep=sep).csv(path)
+
+
+def write_export(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Replace the folder at ``path`` with ``df`` as a plain headed export, in which nulls are empty fields."""
+    df.write.mode("overwrite").options(
+        header=True, sep=sep, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
     """Read a folder written by :func:`write_csv` back with its declared schema."""
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
-        .schema(schema)
-        .csv(path)
-    )
+    return spark.read.options(**_FAITHFUL, sep=sep, multiLine=True, enforceSchema=False).schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -46,13 +46,18 @@ LINK_TABLE = "table_lien_utilisateur_menu"
 LINK_COLUMNS = ("utilisateur_id", "menu_id", "jour")
 
 
+def link_table_at(spark: SparkSession, location: str) -> str:
+    """Name of the link table for one output location, in a database of its own, so that outputs never mix."""
+    database = f"menus_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return f"{database}.{LINK_TABLE}"
+
+
 def create_link_table(spark: SparkSession, location: str, name: str = LINK_TABLE) -> DataFrame:
     """Create the user-menu link table at ``location`` unless it exists; return it.
 
-    The table is external: its rows live at ``location``. A catalog entry of
-    the same name pointing elsewhere is re-pointed to ``location`` (only the
-    catalog entry is dropped; no file is removed), so the stored rows at a
-    location are what a rerun sees.
+    The table is external: its rows live at ``location``. An existing table is
+    never dropped; one of the same name that lies elsewhere is an error.
     """
     if spark.catalog.tableExists(name):
         current = [
@@ -60,7 +65,7 @@ def create_link_table(spark: SparkSession, location: str, name: str = LINK_TABLE
             if r.col_name == "Location"
         ]
         if current and current[0].rstrip("/").removeprefix("file:") != location.rstrip("/").removeprefix("file:"):
-            spark.sql(f"DROP TABLE {name}")
+            raise ValueError(f"table {name} lies at {current[0]}, not at {location}; choose another name or location")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} "
         "(utilisateur_id BIGINT, menu_id BIGINT, jour INT) "

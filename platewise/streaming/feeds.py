@@ -26,8 +26,6 @@ from platewise.session import path_exists
 # Updates arrive at most this long after they are made; late data within
 # this bound still updates its hour.
 LATE_BOUND = "31 days"
-# Copies of a message arrive within this time of each other.
-COPY_BOUND = "1 hour"
 
 UPDATE_SCHEMA = (
     "update_id bigint, code string, op string, event_time timestamp, ingested_at timestamp, "
@@ -117,8 +115,12 @@ def checked_messages(batch: DataFrame) -> DataFrame:
 
 def start_clean_updates(updates: DataFrame, output: str, quarantine: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Pass clean upserts and deletes to ``output``, quarantine the rest, each message once."""
-    deduped = updates.withWatermark("ingested_at", COPY_BOUND).dropDuplicatesWithinWatermark(["update_id"])
+    """Pass clean upserts and deletes to ``output``, quarantine the rest, each message once.
+
+    Messages may arrive in any order and copies after any time, so the ids seen
+    are kept for good, in the state store (RocksDB keeps them on disk).
+    """
+    deduped = updates.dropDuplicates(["update_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         checked = checked_messages(batch).persist()
@@ -133,13 +135,9 @@ def start_clean_updates(updates: DataFrame, output: str, quarantine: str, checkp
 
 
 def read_clean_updates(spark: SparkSession, output: str, quarantine: str) -> DataFrame:
-    """Every handled message once: passed and quarantined rows together.
-
-    A replayed batch rewrites identical rows, so a distinct guards against a
-    message present in two batch folders.
-    """
+    """Every handled message once: passed and quarantined rows together."""
     rows = _read_batches(spark, output, CHECKED_SCHEMA).unionByName(_read_batches(spark, quarantine, CHECKED_SCHEMA))
-    return rows.drop("batch_id").distinct()
+    return rows.drop("batch_id")
 
 
 # Streaming merge into the product table

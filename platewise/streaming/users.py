@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platewise.operators import diets as dt
 from platewise.operators import menus as mn
 from platewise.operators.entries import BUCKETS
-from platewise.sources.sinks import LINK_TABLE, create_link_table, insert_links
+from platewise.sources.sinks import create_link_table, insert_links, link_table_at
 
 USER_SCHEMA = (
     "utilisateur_id bigint, age string, sexe string, poids string, regime_alimentaire string, "
@@ -33,7 +33,7 @@ def read_user_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
 
 def start_new_user_menus(spark: SparkSession, users: DataFrame, products: DataFrame, diets: DataFrame,
                          output: str, links_location: str, checkpoint: str, seed: int = mn.SEED,
-                         link_table: str = LINK_TABLE, available_now: bool = True) -> StreamingQuery:
+                         link_table: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Draw each new user's week, append the menu rows and add their links.
 
     ``products`` are clean product rows and ``diets`` resolved diets (both
@@ -44,6 +44,7 @@ def start_new_user_menus(spark: SparkSession, users: DataFrame, products: DataFr
     pool = pool.checkpoint(eager=True)
     sizes = sizes.checkpoint(eager=True)
     diets = diets.checkpoint(eager=True)
+    link_table = link_table or link_table_at(spark, links_location)
     create_link_table(spark, links_location, link_table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

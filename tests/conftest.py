@@ -6,17 +6,12 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["food_products", "product_updates", "diet_caps", "user_profiles"]
-
-
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -52,44 +47,3 @@ def mid_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x) if not isinstance(x, tuple) else (False, "t", str(x)) for x in row)
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    rows = duck(data_dir).execute(sql).fetchall()
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
-
-
-def assert_same(df, data_dir: str, sql: str):
-    got = rows_of(df)
-    want = sql_rows(data_dir, sql)
-    assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
-    for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"

@@ -1,7 +1,7 @@
 """Approximate jobs against exact answers computed in DuckDB, within their stated error bounds."""
 
 import numpy as np
-from conftest import duck
+from table_checks import duck
 from pyspark.sql import functions as F
 
 from platewise.operators import catalogue as cat

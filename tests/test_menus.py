@@ -2,13 +2,14 @@
 
 import math
 
-from conftest import rows_of
+from table_checks import rows_of
 from pyspark.sql import functions as F
 
 from platewise.operators import catalogue as cat
 from platewise.operators import diets as dt
 from platewise.operators import menus as mn
 from platewise.plans import catalogue, diets, menus
+from platewise.sources.sinks import link_table_at
 
 
 def test_sample_size_within_bound(spark, mid_dir):
@@ -134,9 +135,9 @@ def test_zero_total_does_not_bind(spark):
 def test_publish_is_idempotent_and_links_complete(spark, small_dir, tmp_path):
     out = str(tmp_path / "pub")
     first = rows_of(menus.publish_user_menus(spark, small_dir, out))
-    links1 = rows_of(spark.table("table_lien_utilisateur_menu"))
+    links1 = rows_of(spark.table(link_table_at(spark, f"{out}/links")))
     second = rows_of(menus.publish_user_menus(spark, small_dir, out))
-    links2 = rows_of(spark.table("table_lien_utilisateur_menu"))
+    links2 = rows_of(spark.table(link_table_at(spark, f"{out}/links")))
     assert first == second and links1 == links2
     users = {r[0] for r in first}
     assert len(links1) == 7 * len(users)
