@@ -75,22 +75,21 @@ def shared_menu(entries: DataFrame, days: list[int], items: int = ITEMS, fractio
     )
 
 
-def numbered_pool(products: DataFrame, diets: DataFrame, buckets: int,
-                  seed: int = SEED, small: bool | None = None) -> tuple[DataFrame, DataFrame]:
-    """Eligible entries per diet numbered ``pos`` 1..n, and ``n`` per diet.
+def numbered_pool(products: DataFrame, diets: DataFrame, buckets: int, seed: int = SEED,
+                  small: bool | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Eligible entries per diet numbered ``pos`` 1..n, ``n`` per diet, and the entries.
 
     ``products`` are clean product rows, ``diets`` resolved diets. Diets with
-    no eligible entry are absent from both results. The eligible entries are
-    written once to the shared folder, since numbering reads them twice
-    (bucket counts and ranks) and the draw reads the result again.
+    no eligible entry are absent from the first two results. The catalogue is
+    stored once with an ``entry`` id; the far more numerous pairs of diet and
+    entry are never stored, and travel as an id and a hash when they are ranked.
     """
-    entries = catalogue_entries(products)
-    pairs = materialize(
-        eligible_pairs(entries, diets, small=small).select("regime", *CLEAN_COLUMNS, COPY_COL),
-        "eligible_entries",
+    entries = materialize(catalogue_entries(products).withColumn("entry", F.monotonically_increasing_id()), "entries")
+    pairs = eligible_pairs(entries, diets, small=small).select(
+        "regime", "entry", entry_hash(seed, "pool", "regime").alias("_draw")
     )
-    order = entry_hash(seed, "pool", "regime")
-    return number_within(pairs, ["regime"], order, CLEAN_COLUMNS + [COPY_COL], buckets)
+    pool, sizes = number_within(pairs, ["regime"], F.col("_draw"), ["entry"], buckets)
+    return pool.drop("_draw"), materialize(sizes, "pool_sizes"), entries
 
 
 def matched_users(users: DataFrame, diets: DataFrame, small: bool | None = None) -> DataFrame:
@@ -118,17 +117,17 @@ def user_days(users: DataFrame, sizes: DataFrame, days: int, items: int, seed: i
     )
 
 
-def draw_menus(users: DataFrame, pool: DataFrame, sizes: DataFrame, days: int = DAYS,
+def draw_menus(users: DataFrame, pool: DataFrame, sizes: DataFrame, entries: DataFrame, days: int = DAYS,
                items: int = ITEMS, seed: int = SEED, small: bool | None = None) -> DataFrame:
     """Personalised items: the user's columns, ``jour``, ``slot`` and the product columns.
 
-    ``users`` are matched users (with ``regime`` and caps); ``pool`` and
-    ``sizes`` come from :func:`numbered_pool`. A user whose diet has no
+    ``users`` are matched users (with ``regime`` and caps); ``pool``,
+    ``sizes`` and ``entries`` come from :func:`numbered_pool`. A user whose diet has no
     eligible entry gets no rows.
     """
     wanted = user_days(users, sizes, days, items, seed, small)
-    picked = pool.select("regime", "pos", *CLEAN_COLUMNS, COPY_COL)
-    return wanted.join(picked, ["regime", "pos"], "inner").drop("pos", "n")
+    drawn = wanted.join(pool, ["regime", "pos"], "inner").drop("pos", "n")
+    return drawn.join(entries.select("entry", *CLEAN_COLUMNS, COPY_COL), "entry").drop("entry")
 
 
 def _add_portion(df: DataFrame, totals: dict[str, str], out: str = "portion_g") -> DataFrame:

@@ -131,9 +131,9 @@ def plan_items(products: DataFrame, diets: DataFrame, users: DataFrame, buckets:
                seed: int = mn.SEED, days: int = mn.DAYS, items: int = mn.ITEMS) -> DataFrame:
     """Drawn items with the user's columns, diet caps, ``jour``, ``slot`` and product columns."""
     small = dt.is_small(diets)
-    pool, sizes = mn.numbered_pool(products, diets, buckets, seed, small)
+    pool, sizes, entries = mn.numbered_pool(products, diets, buckets, seed, small)
     matched = mn.matched_users(users, diets, small)
-    return mn.draw_menus(matched, pool, sizes, days, items, seed, small)
+    return mn.draw_menus(matched, pool, sizes, entries, days, items, seed, small)
 
 
 def _items(spark: SparkSession, data_dir: str, seed: int, days: int = mn.DAYS) -> DataFrame:
@@ -187,17 +187,19 @@ def user_menu_details(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -
 
 
 def no_menu_reasons(users_raw: DataFrame, users: DataFrame, diets_raw: DataFrame,
-                    diets: DataFrame, products: DataFrame) -> DataFrame:
+                    diets: DataFrame, sizes: DataFrame) -> DataFrame:
     """Users who get no menu, with the first reason in this order:
     ``incomplete_profile``, ``unknown_diet``, ``malformed_diet``, ``no_eligible_product``.
+
+    ``sizes`` has a row for every diet with eligible products.
     """
     clean_ids = users.select("utilisateur_id", F.lit(True).alias("_clean"))
     # Every diet-side table below has at most one row per raw diet row.
     small = dt.is_small(diets_raw)
     names, _ = dt.broadcast_if_small(diets_raw.select(F.col("regime").alias("_named")).distinct(), small=small)
     resolved, _ = dt.broadcast_if_small(diets.select(F.col("regime").alias("_resolved")), small=small)
-    counts = dt.eligible_pairs(products, diets, small=small).groupBy("regime").agg(F.count(F.lit(1)).alias("_n"))
-    counts, _ = dt.broadcast_if_small(counts.select(F.col("regime").alias("_counted"), "_n"), small=small)
+    counts = sizes.select(F.col("regime").alias("_counted"), F.lit(True).alias("_n"))
+    counts, _ = dt.broadcast_if_small(counts, small=small)
     r = F.col("regime_alimentaire")
     tagged = (
         users_raw.select(F.col("utilisateur_id").cast("bigint"), "regime_alimentaire")
@@ -218,13 +220,9 @@ def no_menu_reasons(users_raw: DataFrame, users: DataFrame, diets_raw: DataFrame
 def unmatched_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user who gets no personalised menu, with the first reason that stops them."""
     diets_raw = raw_diets(spark, data_dir)
-    return no_menu_reasons(
-        raw_users(spark, data_dir),
-        clean_users(spark, data_dir),
-        diets_raw,
-        dt.resolve_diets(dt.clean_diets(diets_raw)),
-        clean_products(spark, data_dir),
-    )
+    diets = dt.resolve_diets(dt.clean_diets(diets_raw))
+    sizes = dt.eligible_pairs(clean_products(spark, data_dir), diets).groupBy("regime").count()
+    return no_menu_reasons(raw_users(spark, data_dir), clean_users(spark, data_dir), diets_raw, diets, sizes)
 
 
 def _read_input(spark: SparkSession, path: str) -> DataFrame:
@@ -252,7 +250,9 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
     users_raw = _read_input(spark, users_path)
     users = dt.clean_users(users_raw)
 
-    items = plan_items(products, diets, users, default_buckets(spark), seed)
+    small = dt.is_small(diets)
+    pool, sizes, entries = mn.numbered_pool(products, diets, default_buckets(spark), seed, small)
+    items = mn.draw_menus(mn.matched_users(users, diets, small), pool, sizes, entries, seed=seed, small=small)
     menus_dir = os.path.join(output_dir, "menus")
     write_csv(mn.menu_rows(items), menus_dir)
     stored = read_csv(spark, menus_dir, PUBLISHED_SCHEMA)
@@ -262,7 +262,7 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
     create_link_table(spark, links_dir, link_table)
     insert_links(spark, mn.menu_links(stored), link_table)
 
-    write_parquet(no_menu_reasons(users_raw, users, diets_raw, diets, products), os.path.join(output_dir, "no_menu"))
+    write_parquet(no_menu_reasons(users_raw, users, diets_raw, diets, sizes), os.path.join(output_dir, "no_menu"))
     return stored
 
 

@@ -40,16 +40,15 @@ def start_new_user_menus(spark: SparkSession, users: DataFrame, products: DataFr
     static). Menu rows have the published columns (see ``menus.menu_rows``).
     """
     small = dt.is_small(diets)
-    pool, sizes = mn.numbered_pool(products, diets, BUCKETS, seed, small)
+    pool, sizes, entries = mn.numbered_pool(products, diets, BUCKETS, seed, small)
     pool = pool.checkpoint(eager=True)
-    sizes = sizes.checkpoint(eager=True)
     diets = diets.checkpoint(eager=True)
     link_table = link_table or link_table_at(spark, links_location)
     create_link_table(spark, links_location, link_table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         clean = dt.clean_users(batch)
-        items = mn.draw_menus(mn.matched_users(clean, diets, small), pool, sizes, seed=seed, small=small)
+        items = mn.draw_menus(mn.matched_users(clean, diets, small), pool, sizes, entries, seed=seed, small=small)
         folder = os.path.join(output, f"batch_id={batch_id}")
         mn.menu_rows(items).write.mode("overwrite").parquet(folder)
         stored = spark.read.parquet(folder)
