@@ -30,7 +30,7 @@ class Memo(dict):
     Keys longer than ``longest`` characters are computed each time.
     """
 
-    def __init__(self, compute: Callable, limit: int = 400_000, longest: int = 48):
+    def __init__(self, compute: Callable, limit: int = 250_000, longest: int = 48):
         super().__init__()
         self.compute, self.limit, self.longest = compute, limit, longest
 

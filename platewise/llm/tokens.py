@@ -33,7 +33,7 @@ class Encoder:
     most parts of the texts are new to it.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 600_000, longest: int = 32):
+    def __init__(self, tokenizer_file: str, limit: int = 500_000, longest: int = 32):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
