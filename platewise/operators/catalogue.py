@@ -88,6 +88,39 @@ def clean_products(raw: DataFrame, bounds: dict[str, tuple[float, float]] = NUTR
     )
 
 
+KJ_PER_KCAL = 4.184
+
+
+def overstated_energy(energy: Column, computed: Column, factor: float = 3.0, min_kcal: float = 10.0) -> Column:
+    """True where the stated energy is ``factor`` times what the macronutrients give, which suggests kilojoules."""
+    return F.coalesce((computed >= min_kcal) & (energy >= factor * computed), F.lit(False))
+
+
+def macronutrient_energy(fat: Column, carbohydrates: Column, proteins: Column) -> Column:
+    """Energy in kcal: 9 per gram of fat, 4 per gram of carbohydrate or protein."""
+    return 9 * fat + 4 * carbohydrates + 4 * proteins
+
+
+def repair_energy(raw: DataFrame, energy_column: str = "energy_100g", unit: str = "kcal",
+                  energy_bounds: tuple[float, float] = NUTRIENT_BOUNDS["energy_100g"]) -> DataFrame:
+    """Clean product rows with energy in kcal, and ``converted``: whether it was stated in kilojoules.
+
+    ``energy_column`` names the column that states the energy. With ``unit``
+    ``kJ`` every value is converted; with ``kcal`` only values far above what
+    the macronutrients give. Conversion comes before the range check.
+    """
+    if unit not in ("kcal", "kJ"):
+        raise ValueError(f"unit must be kcal or kJ, not {unit}")
+    typed = cast_nutrients(require_product_fields(project_products(raw.withColumn("energy_100g", F.col(energy_column)))))
+    energy = F.col("energy_100g")
+    computed = macronutrient_energy(*(F.col(c) for c in ("fat_100g", "carbohydrates_100g", "proteins_100g")))
+    converted = F.lit(True) if unit == "kJ" else overstated_energy(energy, computed)
+    repaired = typed.withColumn("converted", converted).withColumn(
+        "energy_100g", F.when(F.col("converted"), energy / KJ_PER_KCAL).otherwise(energy)
+    )
+    return filter_nutrient_ranges(repaired, NUTRIENT_BOUNDS | {"energy_100g": energy_bounds})
+
+
 def reject_reason(bounds: dict[str, tuple[float, float]] = NUTRIENT_BOUNDS) -> Column:
     """First cleaning rule a raw row breaks, or null when it is kept."""
     any_missing = None

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.parsing import is_missing, read_decimal, truncated_int
+from platewise.functions.text import fold, folded_words
+from platewise.operators.scalars import with_scalar
 
 CAPS = ["max_glucides_g", "max_proteines_g", "max_lipides_g", "max_calories"]
 DIET_COLUMNS = ["regime"] + CAPS
@@ -162,3 +164,41 @@ def eligible_pairs(products: DataFrame, diets: DataFrame, limit: int = BROADCAST
         "_band", F.explode(F.sequence(F.lit(0).cast("bigint"), top_band))
     )
     return products.withColumn("_band", band).join(banded_diets, "_band").filter(fits()).drop("_band")
+
+
+def with_fitting_diets(products: DataFrame, diets: DataFrame) -> DataFrame:
+    """Add ``fitting``: the rows of ``diets`` that each product's 100 g fit, as an array.
+
+    For a diet table of checked size, which travels as one array. Products are
+    neither repeated per diet nor shuffled.
+    """
+    every = diets.agg(F.collect_list(F.struct(*diets.columns)).alias("_diets"))
+    within = [lambda d, cap=cap, n=n: F.col(n) <= d[cap] for cap, n in CAP_NUTRIENT.items()]
+    fitting = F.filter("_diets", lambda d: within[0](d) & within[1](d) & within[2](d) & within[3](d))
+    return with_scalar(products, every).withColumn("fitting", fitting).drop("_diets")
+
+
+def diets_without(diets: DataFrame, excluded: dict[str, list[str]]) -> DataFrame:
+    """The diets named in ``excluded``, with ``words``: their excluded words as written and folded."""
+    rows = [(name, [(w, fold(w)) for w in sorted(set(words))]) for name, words in excluded.items()]
+    named = diets.sparkSession.createDataFrame(rows, "regime string, words array<struct<word string, folded string>>")
+    return diets.join(F.broadcast(named), "regime")
+
+
+def check_ingredients(products: DataFrame, diets: DataFrame, excluded: dict[str, list[str]]) -> DataFrame:
+    """Eligible (diet, product) pairs of the diets in ``excluded`` with ``found`` and ``verdict``.
+
+    ``found`` holds the excluded words that occur in ``ingredients_text`` as
+    whole words, whatever their case, accents or Unicode form. The verdict is
+    ``contains`` when there are any, ``unknown`` for a text without words and
+    ``free`` otherwise. Each text is read once, before products meet diets.
+    """
+    watched = F.array(*map(F.lit, sorted({fold(w) for words in excluded.values() for w in words})))
+    read = products.select(
+        "code", "product_name", *CAP_NUTRIENT.values(),
+        F.coalesce(F.col("ingredients_text").rlike(r"[\p{L}\p{M}\p{Nd}]"), F.lit(False)).alias("_readable"),
+        F.coalesce(F.array_intersect(folded_words("ingredients_text"), watched), F.array().cast("array<string>")).alias("_hits"),
+    )
+    found = F.transform(F.filter("words", lambda w: F.array_contains("_hits", w["folded"])), lambda w: w["word"])
+    verdict = F.when(F.size("found") > 0, "contains").when(~F.col("_readable"), "unknown").otherwise("free")
+    return eligible_pairs(read, diets_without(diets, excluded)).withColumn("found", found).withColumn("verdict", verdict)

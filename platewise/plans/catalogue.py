@@ -161,15 +161,24 @@ def energy_unit_suspects(spark: SparkSession, data_dir: str, factor: float = 3.0
     """
     raw = raw_products(spark, data_dir)
     e, fat, carb, prot = (read_number(c) for c in ("energy_100g", "fat_100g", "carbohydrates_100g", "proteins_100g"))
-    computed = 9 * fat + 4 * carb + 4 * prot
+    computed = cat.macronutrient_energy(fat, carb, prot)
     return (
         raw.select("code", "product_name", e.alias("energy_100g"), computed.alias("computed_kcal"))
         .filter(F.col("energy_100g").isNotNull() & F.col("computed_kcal").isNotNull())
-        .filter((F.col("computed_kcal") >= min_kcal) & (F.col("energy_100g") >= factor * F.col("computed_kcal")))
+        .filter(cat.overstated_energy(F.col("energy_100g"), F.col("computed_kcal"), factor, min_kcal))
         .withColumn("ratio", F.col("energy_100g") / F.col("computed_kcal"))
     )
 
 
+def energy_unit_repair(spark: SparkSession, data_dir: str, energy_column: str = "energy_100g", unit: str = "kcal",
+                       energy_bounds: tuple[float, float] = cat.NUTRIENT_BOUNDS["energy_100g"],
+                       output_dir: str | None = None) -> DataFrame:
+    """Clean products with kilojoule entries converted instead of dropped or misread; stored and read back."""
+    output_dir = output_dir or work_path(spark, "energy_unit_repair")
+    write_parquet(cat.repair_energy(raw_products(spark, data_dir), energy_column, unit, energy_bounds), output_dir)
+    return spark.read.parquet(output_dir)
+
+
 # Single steps of the cleaning chain, each runnable over the catalogue.
 
 def project_products(spark: SparkSession, data_dir: str) -> DataFrame:

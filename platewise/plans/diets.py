@@ -10,10 +10,10 @@ from platewise.functions.text import norm_key
 from platewise.operators import catalogue as cat
 from platewise.operators import diets as dt
 from platewise.operators.scalars import with_scalar
-from platewise.session import work_path
+from platewise.session import materialize, work_path
 from platewise.sources.sinks import write_export
 from platewise.sources.tables import DIET_CAPS, USER_PROFILES, read_diets_csv, read_table, read_users_csv
-from platewise.plans.catalogue import clean_products
+from platewise.plans.catalogue import clean_products, raw_products
 
 
 def raw_diets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,43 +72,56 @@ def diet_eligibility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def diet_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of the eligible sets of every two resolved diets.
 
-    A product fits both diets exactly when it fits their component-wise
-    strictest caps, so ``n_both`` is the eligibility count of that combined
-    diet. Pairs come from the small diet table; products are matched against
-    them in one broadcast pass with map-side counting, without pairing
-    products with each other.
+    Products are counted per set of diets that they fit. Far fewer sets than
+    products occur, and the pairs of diets are counted from these sets.
     """
-    products = clean_products(spark, data_dir)
+    products = clean_products(spark, data_dir).select(*dt.CAP_NUTRIENT.values())
     diets = resolve_diets(spark, data_dir)
-    a = diets.select(*[F.col(c).alias(f"a_{c}") for c in dt.DIET_COLUMNS])
-    b = diets.select(*[F.col(c).alias(f"b_{c}") for c in dt.DIET_COLUMNS])
-    pairs = a.join(b, F.col("a_regime") < F.col("b_regime")).select(
-        F.col("a_regime").alias("regime_a"),
-        F.col("b_regime").alias("regime_b"),
-        F.concat_ws("\u0000", "a_regime", "b_regime").alias("regime"),
-        *[F.least(f"a_{c}", f"b_{c}").alias(c) for c in dt.CAPS],
-    )
-    both = dt.eligible_pairs(products, pairs).groupBy("regime").agg(F.count(F.lit(1)).alias("n_both"))
-    single = dt.eligible_pairs(products, diets).groupBy("regime").agg(F.count(F.lit(1)).alias("n"))
-    na = single.select(F.col("regime").alias("regime_a"), F.col("n").alias("n_a"))
-    nb = single.select(F.col("regime").alias("regime_b"), F.col("n").alias("n_b"))
-    out = (
-        pairs.select("regime_a", "regime_b", "regime")
-        .join(both, "regime", "left")
-        .join(na, "regime_a", "left")
-        .join(nb, "regime_b", "left")
-        .select(
-            "regime_a",
-            "regime_b",
-            F.coalesce("n_both", F.lit(0)).cast("bigint").alias("n_both"),
-            (F.coalesce("n_a", F.lit(0)) + F.coalesce("n_b", F.lit(0)) - F.coalesce("n_both", F.lit(0)))
-            .cast("bigint")
-            .alias("n_either"),
+    if dt.is_small(diets):
+        fitting = F.transform("fitting", lambda d: d["regime"])
+        sets = dt.with_fitting_diets(products, diets).groupBy(F.array_sort(fitting).alias("a")).agg(F.count(F.lit(1)).alias("n"))
+        a = sets.select("a", "n", F.explode("a").alias("regime_a"))
+        both = a.select("n", "regime_a", F.explode("a").alias("regime_b")).groupBy("regime_a", "regime_b").agg(F.sum("n").alias("n"))
+    else:
+        other = diets.select(*[F.col(c).alias(f"b_{c}") for c in dt.DIET_COLUMNS])
+        # A product fits two diets when it fits the stricter cap of each kind.
+        pairs = diets.join(other, F.col("regime") <= F.col("b_regime")).select(
+            F.struct(F.col("regime").alias("a"), F.col("b_regime").alias("b")).alias("regime"),
+            *[F.least(c, f"b_{c}").alias(c) for c in dt.CAPS],
         )
+        both = dt.eligible_pairs(products, pairs).groupBy("regime").agg(F.count(F.lit(1)).alias("n"))
+        both = both.select(F.col("regime.a").alias("regime_a"), F.col("regime.b").alias("regime_b"), "n")
+    both = materialize(both, "diets_in_common")
+    single = both.where("regime_a = regime_b")
+    sizes = diets.select("regime").join(single.select(F.col("regime_a").alias("regime"), "n"), "regime", "left").fillna(0)
+    left = sizes.select(F.col("regime").alias("regime_a"), F.col("n").alias("n_a"))
+    right = sizes.select(F.col("regime").alias("regime_b"), F.col("n").alias("n_b"))
+    n_both = F.coalesce("n", F.lit(0))
+    return (
+        left.join(right, F.col("regime_a") < F.col("regime_b"))
+        .join(both, ["regime_a", "regime_b"], "left")
+        .select("regime_a", "regime_b", n_both.cast("bigint").alias("n_both"),
+                (F.col("n_a") + F.col("n_b") - n_both).cast("bigint").alias("n_either"))
+        .withColumn("jaccard", F.when(F.col("n_either") > 0, F.col("n_both") / F.col("n_either")))
     )
-    return out.withColumn(
-        "jaccard", F.when(F.col("n_either") > 0, F.col("n_both") / F.col("n_either"))
-    )
+
+
+_MEAT = ["poulet", "porc", "boeuf", "dinde", "gelatine"]
+#: Ingredients that diets rule out, by diet name.
+EXCLUDED_INGREDIENTS = {
+    "Sans_Lactose": ["lait", "beurre", "creme", "fromage", "yaourt"],
+    "Pesco_Veg": _MEAT,
+    "Ovo_Lacto": [*_MEAT, "saumon", "thon", "cabillaud", "crevette"],
+}
+
+
+def diet_ingredient_check(spark: SparkSession, data_dir: str,
+                          excluded: dict[str, list[str]] = EXCLUDED_INGREDIENTS) -> DataFrame:
+    """Eligible products of the diets in ``excluded``, checked for ingredients that these rule out."""
+    raw = raw_products(spark, data_dir)
+    products = cat.filter_nutrient_ranges(cat.cast_nutrients(cat.require_product_fields(raw)))
+    checked = dt.check_ingredients(products, resolve_diets(spark, data_dir), excluded)
+    return checked.select("regime", "code", "product_name", "verdict", "found")
 
 
 def top_protein_density_per_diet(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

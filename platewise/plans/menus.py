@@ -22,7 +22,6 @@ from platewise.sources.sinks import (
     write_csv,
     write_parquet,
 )
-from platewise.sources.tables import read_catalogue_tsv, read_delimited
 from platewise.plans.catalogue import clean_products, raw_products
 from platewise.plans.diets import clean_users, raw_diets, raw_users, resolve_diets
 
@@ -225,12 +224,11 @@ def unmatched_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_menu_reasons(raw_users(spark, data_dir), clean_users(spark, data_dir), diets_raw, diets, sizes)
 
 
-def _read_input(spark: SparkSession, path: str) -> DataFrame:
+def read_input(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table, or a headed export with every column as text: tab-separated when named ``.tsv``, else by commas."""
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    if path.endswith(".tsv"):
-        return read_catalogue_tsv(spark, path)
-    return read_delimited(spark, path)
+    return read_csv(spark, path, sep="\t" if path.endswith(".tsv") else ",")
 
 
 def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_path: str,
@@ -244,10 +242,10 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
     get no menu, with the reason). A rerun with the same inputs leaves the
     same stored rows. Returns the stored menus.
     """
-    products = cat.clean_products(_read_input(spark, catalogue_path))
-    diets_raw = _read_input(spark, diets_path)
+    products = cat.clean_products(read_input(spark, catalogue_path))
+    diets_raw = read_input(spark, diets_path)
     diets = dt.resolve_diets(dt.clean_diets(diets_raw))
-    users_raw = _read_input(spark, users_path)
+    users_raw = read_input(spark, users_path)
     users = dt.clean_users(users_raw)
 
     small = dt.is_small(diets)

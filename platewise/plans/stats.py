@@ -7,6 +7,8 @@ or ordered limits (a top-k merge, never a full sort).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from platewise.operators import catalogue as cat
 from platewise.operators.profiling import skipped_empty
 from platewise.operators.scalars import with_scalar
 from platewise.plans.catalogue import raw_products
+from platewise.session import materialize
 
 # Short nutrient names used in reports, with their per-100 g column.
 NUTRIENT_NAMES = {
@@ -192,20 +195,19 @@ def top_protein_products_per_grade(spark: SparkSession, data_dir: str, k: int =
 
 
 def heavy_hitter_codes_approx(spark: SparkSession, data_dir: str, s: float = 0.001) -> DataFrame:
-    """Codes holding at least a share ``s`` of all catalogue rows, with their row counts.
+    """Codes holding at least a share ``s`` of all catalogue rows, with their estimated row counts.
 
-    Counting is a hash aggregate with map-side combining, so each task holds
-    at most its own distinct codes (spilling beyond memory) and a code
-    covering much of the table is pre-counted in every task before the
-    shuffle. Counts are exact, which meets any error bound.
+    One pass with a mergeable frequent-items sketch of fixed size. An estimate
+    is off by at most 3.5 / tracked items of all rows; this keeps it below a
+    quarter of ``s``, so the threshold between s / 2 and s separates the codes.
     """
-    raw = raw_products(spark, data_dir).select("code")
-    total = raw.agg(F.count(F.lit(1)).alias("_total"))
-    counts = raw.filter(F.col("code").isNotNull()).groupBy("code").agg(F.count(F.lit(1)).alias("n"))
+    tracked = math.ceil(3.5 / (s / 4))
+    sketch = F.expr(f"approx_top_k(code, {math.ceil(2 / s)}, {tracked})")
+    found = raw_products(spark, data_dir).agg(F.count(F.lit(1)).alias("total"), sketch.alias("top"))
     return (
-        with_scalar(counts, total)
-        .filter(F.col("n") >= F.lit(s) * F.col("_total"))
-        .select("code", F.col("n").cast("double").alias("est_rows"))
+        found.select("total", F.explode("top").alias("t"))
+        .where(F.col("t.item").isNotNull() & (F.col("t.count") >= F.lit(0.75 * s) * F.col("total")))
+        .select(F.col("t.item").alias("code"), F.col("t.count").cast("double").alias("est_rows"))
     )
 
 
@@ -227,3 +229,47 @@ def near_duplicate_products(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_codes"), F.array_sort(F.collect_list("code")).alias("codes"))
         .filter(F.col("n_codes") >= 2)
     )
+
+
+def larger_shares(rows: DataFrame, group: str, values: list[str]) -> DataFrame:
+    """Per group, value column and distinct value: the share of the group's rows with a larger value.
+
+    Columns: ``group``, ``measure``, ``value``, ``n_rows`` of the group and
+    ``share``. Rows are counted per distinct value first. Running sums then
+    cover whole units, and the values inside one unit, so no window holds a
+    whole group.
+    """
+    melted = rows.select(group, F.explode(F.array(*[
+        F.struct(F.lit(v).alias("measure"), F.col(v).alias("value")) for v in values
+    ])).alias("m")).select(group, "m.*")
+    counts = melted.groupBy(group, "measure", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts.withColumn("unit", F.floor("value")), "value_counts")
+    keys = [group, "measure"]
+    units = counts.groupBy(*keys, "unit").agg(F.sum("n").alias("n"))
+    above = Window.partitionBy(*keys).orderBy(F.desc("unit")).rowsBetween(Window.unboundedPreceding, -1)
+    units = units.select(
+        *keys, "unit", F.coalesce(F.sum("n").over(above), F.lit(0)).alias("in_higher_units"),
+        F.sum("n").over(Window.partitionBy(*keys)).alias("n_rows"),
+    )
+    larger = Window.partitionBy(*keys, "unit").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        counts.withColumn("in_unit", F.coalesce(F.sum("n").over(larger), F.lit(0)))
+        .join(units, [*keys, "unit"])
+        .select(*keys, "value", "n_rows", ((F.col("in_higher_units") + F.col("in_unit")) / F.col("n_rows")).alias("share"))
+    )
+
+
+def category_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean product within its categories: the share of products there with more energy, fat or salt."""
+    measures = {"energy_100g": "more_energy", "fat_100g": "more_fat", "salt_100g": "more_salt"}
+    rows = kept_raw(spark, data_dir).select(
+        "code", "product_name", F.explode(countries("categories_en")).alias("category"), *measures
+    )
+    shares = materialize(larger_shares(rows, "category", list(measures)), "category_shares")
+    for column, name in measures.items():
+        kept = ["n_rows"] if column == "energy_100g" else []
+        one = shares.where(F.col("measure") == column).select(
+            "category", F.col("value").alias(column), F.col("share").alias(name), *kept
+        )
+        rows = rows.join(one, ["category", column])
+    return rows.select("code", "product_name", "category", F.col("n_rows").cast("bigint").alias("n_products"), *measures.values())

@@ -32,9 +32,14 @@ def write_export(df: DataFrame, path: str, sep: str = ",") -> None:
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
-    """Read a folder written by :func:`write_csv` back with its declared schema."""
-    return spark.read.options(**_FAITHFUL, sep=sep, multiLine=True, enforceSchema=False).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",") -> DataFrame:
+    """Read headed files written by :func:`write_csv` with a declared schema, or with every column as text.
+
+    Empty fields of other exports read as null. Fields may hold line breaks,
+    so a file is read by one task; large tables should come as many files.
+    """
+    reader = spark.read.options(**_FAITHFUL, sep=sep, multiLine=True, enforceSchema=False)
+    return (reader.schema(schema) if schema else reader).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
