@@ -10,15 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNIT = float(2**53)
-
 
 def stable_hash(seed: int, *parts: str | Column) -> Column:
     """Non-negative 63-bit hash of the seed and the given columns."""
     cols = [F.col(p) if isinstance(p, str) else p for p in parts]
     return F.xxhash64(F.lit(int(seed)), *cols).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-
-
-def unit_draw(seed: int, *parts: str | Column) -> Column:
-    """Uniform draw in [0, 1) from the seed and the given columns."""
-    return (stable_hash(seed, *parts) % F.lit(2**53)).cast("double") / F.lit(_UNIT)

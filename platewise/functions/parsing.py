@@ -50,11 +50,6 @@ def read_number(c: str | Column) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def reads_as_number(c: str | Column) -> Column:
-    """True when :func:`read_number` gives a value."""
-    return F.trim(_col(c)).rlike(NUMBER_PATTERN)
-
-
 def read_decimal(c: str | Column) -> Column:
     """Trimmed text that is a signed decimal without exponent, as double."""
     t = F.trim(_col(c))

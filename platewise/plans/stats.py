@@ -104,11 +104,6 @@ def nutrient_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int
     )
 
 
-def country_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows exploded once per distinct listed country (column ``country``)."""
-    return graded(spark, data_dir).withColumn("country", F.explode(countries()))
-
-
 def country_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows listing each country, and their share of all clean rows."""
     clean = graded(spark, data_dir)

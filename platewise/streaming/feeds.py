@@ -142,25 +142,51 @@ def read_clean_updates(spark: SparkSession, output: str, quarantine: str) -> Dat
 
 # Streaming merge into the product table
 
-def start_catalogue_upsert(updates: DataFrame, changes: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
-    """Keep the winning record per code in state and write the codes each batch changes.
+# Parts of the product table, by hash of the code; a batch rewrites only the parts it touches.
+PARTS = 64
 
-    The winner is the maximum of an ordered record (stamp, update-over-export,
-    id), so a late message never replaces a later record and a redelivered
-    message changes nothing.
-    """
-    current = fd.update_records(updates).groupBy("code").agg(F.max("r").alias("r"))
-    return _start(current, "update", _batch_writer(changes), checkpoint, available_now)
+
+def _latest_parts(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """``part``, ``code`` and record ``r`` from the newest version of every part, or the newest ``before`` a batch."""
+    rows = spark.read.parquet(table)
+    if before is not None:
+        rows = rows.where(F.col("batch_id") < before)
+    newest = rows.groupBy("part").agg(F.max("batch_id").alias("batch_id"))  # at most one row for each part
+    return rows.join(F.broadcast(newest), ["part", "batch_id"]).select("part", "code", "r")
+
+
+def _write_parts(records: DataFrame, table: str, batch_id: int) -> None:
+    path = os.path.join(table, f"batch_id={batch_id}")
+    records.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
 
 
-def read_catalogue_upsert(spark: SparkSession, products: DataFrame, changes: str) -> DataFrame:
-    """The product table: export records and streamed changes folded per code, cleaned.
+def start_catalogue_upsert(updates: DataFrame, products: DataFrame, table: str, checkpoint: str,
+                           available_now: bool = True, parts: int = PARTS) -> StreamingQuery:
+    """Keep the product table at ``table`` current: each batch of changes is merged into it and written.
 
-    The table is stored as the export plus per-batch change sets and folded
-    on read with the same maximum, so writing a batch costs only its changes.
+    A new table starts from the export ``products``. The winner of a code is
+    the maximum of an ordered record (stamp, update-over-export, id), so a late
+    message never replaces a later record and a redelivered one changes
+    nothing. A batch writes new versions of the parts it touches from the
+    versions before it; a replay after a failure therefore writes the same
+    again. Earlier versions stay readable until someone removes them.
     """
-    records = fd.catalogue_records(products)
-    if path_exists(spark, changes):
-        records = records.unionByName(spark.read.parquet(changes).select("code", "r"))
-    return fd.clean_current(fd.current_records(records), "last_event")
+    part = F.pmod(F.xxhash64("code"), F.lit(parts)).cast("int")
+    if not path_exists(products.sparkSession, os.path.join(table, "batch_id=-1", "_SUCCESS")):
+        seed = fd.current_records(fd.catalogue_records(products)).withColumn("part", part)
+        _write_parts(seed, table, -1)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changes = fd.current_records(fd.update_records(batch)).withColumn("part", part).persist()
+        touched = F.broadcast(changes.select("part").distinct())
+        stored = _latest_parts(batch.sparkSession, table, batch_id).join(touched, "part", "left_semi")
+        merged = stored.unionByName(changes).groupBy("part", "code").agg(F.max("r").alias("r"))
+        _write_parts(merged, table, batch_id)
+        changes.unpersist()
+
+    return _start(updates, "append", merge, checkpoint, available_now)
+
+
+def read_catalogue_upsert(spark: SparkSession, table: str) -> DataFrame:
+    """The clean products of the stored product table, one row per code."""
+    return fd.clean_current(_latest_parts(spark, table), "last_event")
