@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
-from platewise.llm.text import Memo, map_columns, mix, shingles, word_memo
+from platewise.llm.text import Memo, map_columns, mix, shingles, small_batches, word_memo
 from platewise.session import materialize
 
 SIMILARITY = 0.8
@@ -165,7 +165,8 @@ def _links(signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
             pairs = materialize(pairs.select("a", "b"), "pairs")
             if pairs.isEmpty():
                 return links
-        close = materialize(_close(pairs, texts, similarity), "close-pairs")
+        with small_batches(docs.sparkSession):
+            close = materialize(_close(pairs, texts, similarity), "close-pairs")
         links = close if links is None else links.union(close)
         # Each step asks for one register more than the last, so large buckets fall apart quickly.
         step = [F.element_at("signature", (used + k) * 7 % REGISTERS + 1) for k in range(int((2 * used) ** 0.5) + 1)]
@@ -186,7 +187,8 @@ def find_near_duplicates(
     its own. Rows that share an id share a class.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL")
-    signed = materialize(_signatures(docs), "signatures")
+    with small_batches(docs.sparkSession):
+        signed = materialize(_signatures(docs), "signatures")
     first = materialize(signed.groupBy("content").agg(F.min("id").alias("id")), "distinct-texts")
     distinct = materialize(signed.join(first, ["content", "id"]).select("id", "signature").dropDuplicates(["id"]), "signatures")
     links = _links(distinct, docs, similarity)
