@@ -12,18 +12,23 @@ very frequent shingles stay cheap.
 Signatures are cut into bands, and documents that share a band meet in a
 bucket. Each is compared, by exact bag overlap, with the bucket's leader: the
 document that meets the most others, which among edited copies is the one they
-were made from. While a bucket holds a document without any link, its documents
-but the leader are dealt anew by further registers, which keeps close ones
-together, and get another leader. So no bucket is ever compared pair by pair,
-and copies are linked through their leaders.
+were made from. That links most copies without comparing them pair by pair.
+
+Where a bucket still holds documents of several components, the others are
+compared too, since any pair may join two of them. Buckets that few links come
+from are mostly texts with a common passage. Their documents meet anew by their
+rarest shingles, of which two close documents always share one, and every pair
+of different components that the sizes and parities of the bags do not rule out
+is compared.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
@@ -33,6 +38,7 @@ from platewise.session import materialize
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
+WORDS = 16
 
 _STEP = 0x9E3779B97F4A7C15
 _UNIT = 2.0**-53
@@ -94,25 +100,49 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
     return float(shared / total) if total else 0.0
 
 
+def elements(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A bag as a set: each further occurrence of a shingle is an element of its own."""
+    nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    return mix(np.repeat(found, weights) + nth.astype(np.uint64) * np.uint64(_STEP)).view(np.int64)
+
+
+def parities(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of elements falls to each of ``64 * WORDS`` places, as bits of 64-bit integers."""
+    return np.packbits(np.bincount(found & (64 * WORDS - 1), minlength=64 * WORDS).astype(np.uint8) & 1).view(np.int64)
+
+
+def _may_be_close(a: str, b: str, similarity: float) -> Column:
+    """False only for texts that cannot be close, by the ``size`` and ``parities`` of the structs ``a`` and ``b``.
+
+    Each place where the parities differ has an element that only one text holds.
+    """
+    differ = sum(F.bit_count(F.col(f"{a}.parities")[i].bitwiseXOR(F.col(f"{b}.parities")[i])) for i in range(WORDS))
+    return differ <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
-    """``id``, a hash of the word sequence and the signature, for every text that has words."""
+    """``id``, a hash of the word sequence, the signature and a ``sketch`` of the bag, for every text that has words."""
 
     def start():
         memo = word_memo()
 
         def work(ids, texts):
-            out = {"id": [], "content": [], "signature": []}
+            out = {"id": [], "content": [], "signature": [], "size": [], "parities": []}
             for key, text in zip(ids, texts):
                 found = shingles(text, memo)
                 if len(found):
                     out["id"].append(key)
                     out["content"].append(hashlib.blake2b(found.tobytes(), digest_size=16).hexdigest())
-                    out["signature"].append(signature(*np.unique(found, return_counts=True)))
+                    counted = np.unique(found, return_counts=True)
+                    out["signature"].append(signature(*counted))
+                    out["size"].append(len(found))
+                    out["parities"].append(parities(elements(*counted)))
             return out
 
         return work
 
-    return map_columns(docs, start, "id long, content string, signature array<int>")
+    signed = map_columns(docs, start, "id long, content string, signature array<int>, size long, parities array<long>")
+    return signed.select("id", "content", "signature", F.struct("size", "parities").alias("sketch"))
 
 
 def _close(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -134,9 +164,70 @@ def _close(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
 
         return work
 
-    texts = docs.select(F.col("id").alias("a"), F.col("text").alias("left"))
-    others = docs.select(F.col("id").alias("b"), F.col("text").alias("right"))
-    return map_columns(pairs.join(texts, "a").join(others, "b").select("a", "b", "left", "right"), start, "a long, b long")
+    texts = docs.select(F.col("id").alias("a"), F.col("text").alias("left"), F.col("sketch").alias("one"))
+    others = docs.select(F.col("id").alias("b"), F.col("text").alias("right"), F.col("sketch").alias("other"))
+    joined = pairs.join(texts, "a").join(others, "b").where(_may_be_close("one", "other", similarity))
+    return map_columns(joined.select("a", "b", "left", "right"), start, "a long, b long")
+
+
+def _rare_elements(texts: DataFrame, similarity: float, sample: int = 2000, most: int = 200_000) -> DataFrame:
+    """``id`` and ``bucket``, a row for each of a text's rarest elements.
+
+    Close texts share at least ``similarity`` of the elements of either. So if
+    all texts put their elements in one order, the first that two close texts
+    share stands early in both: only that many elements are kept. Any order
+    finds every pair. This one puts those last that are frequent in a sample,
+    since they would bring together texts with little else in common.
+    """
+
+    def all_elements():
+        memo = word_memo()
+        return lambda texts: {"element": np.concatenate([elements(*bag(t, memo)) for t in texts])}
+
+    drawn = texts.orderBy(F.xxhash64("id"), "id").limit(sample).select("text")
+    counts = map_columns(drawn, all_elements, "element long").groupBy("element").agg(F.count(F.lit(1)).alias("n"))
+    common = counts.where("n > 1").orderBy(F.desc("n"), "element").limit(most).toArrow().sort_by("element")
+    shared = texts.sparkSession.sparkContext.broadcast([np.append(common[c].to_numpy(), 0) for c in ("element", "n")])
+
+    def start():
+        memo = word_memo()
+        known, often = shared.value
+
+        def work(ids, texts):
+            out = {"id": ids, "buckets": []}
+            for text in texts:
+                found = elements(*bag(text, memo))
+                at = np.searchsorted(known[:-1], found)
+                order = np.lexsort((found, np.where(known[at] == found, often[at], 0)))
+                out["buckets"].append(found[order[: len(found) - math.ceil(similarity * len(found) - 1e-9) + 1]])
+            return out
+
+        return work
+
+    kept = map_columns(texts.select("id", "text"), start, "id long, buckets array<long>")
+    return kept.select("id", F.explode("buckets").alias("bucket"))
+
+
+def _parted(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that hold texts of several components, with their ``component``."""
+    found = connected_components(links).withColumnRenamed("node", "id")
+    members = members.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return materialize(members.join(several.where("low < high").select("bucket"), "bucket"), "parted")
+
+
+def _led(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, bool]:
+    """Compares each bucket's leader with the members of other components.
+
+    Returns the links, the members without the leaders, which are done with, and
+    whether at least a tenth of the comparisons gave a link.
+    """
+    first = F.max(F.struct("meets", F.xxhash64("id").alias("draw"), "id", "component")).alias("first")
+    leaders = members.groupBy("bucket").agg(first).select("bucket", F.col("first.id").alias("leader"), F.col("first.component").alias("led"))
+    rest = materialize(members.join(leaders, "bucket").where("id <> leader"), "led")
+    pairs = materialize(rest.where("component <> led").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
+    close = materialize(_close(pairs, texts, similarity), "close-pairs")
+    return close, rest.drop("leader", "led"), close.count() * 10 >= pairs.count() > 0
 
 
 def _links(signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -144,36 +235,34 @@ def _links(signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     band = F.explode(F.array(*(F.xxhash64(F.lit(b), F.slice("signature", b * ROWS + 1, ROWS)) for b in range(BANDS))))
     banded = signed.select("id", band.alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # At most one bucket a band for each document, so these lists are short.
-    met = banded.join(shared, "bucket").groupBy("id").agg(F.sum("n").alias("meets"), F.collect_list("bucket").alias("buckets"))
-    met = materialize(met.join(signed, "id"), "documents-that-meet")
-    texts = materialize(docs.join(met.select("id"), "id").dropDuplicates(["id"]), "texts-that-meet")
-    members = met.select("id", "meets", F.explode("buckets").alias("bucket"))
-    links, used = None, 0
-    while True:
-        first = F.max(F.struct("meets", F.xxhash64("id").alias("draw"), "id")).alias("first")
-        buckets = members.groupBy("bucket").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1")
-        led = materialize(
-            members.join(buckets.select("bucket", F.col("first.id").alias("leader")), "bucket").where("id <> leader"), "led"
-        )
-        pairs = led.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-        if links is not None:
-            linked = links.select(F.explode(F.array("a", "b")).alias("a")).distinct()
-            linked = linked.withColumn("known", F.lit(True))
-            others = linked.select(F.col("a").alias("b"), F.col("known").alias("known_b"))
-            pairs = pairs.join(linked, "a", "left").join(others, "b", "left").where("known IS NULL OR known_b IS NULL")
-            pairs = materialize(pairs.select("a", "b"), "pairs")
-            if pairs.isEmpty():
-                return links
-        with small_batches(docs.sparkSession):
-            close = materialize(_close(pairs, texts, similarity), "close-pairs")
-        links = close if links is None else links.union(close)
-        # Each step asks for one register more than the last, so large buckets fall apart quickly.
-        step = [F.element_at("signature", (used + k) * 7 % REGISTERS + 1) for k in range(int((2 * used) ** 0.5) + 1)]
-        used += len(step)
-        members = led.join(met.select("id", "signature"), "id").select(
-            "id", "meets", F.xxhash64("bucket", "leader", *step).alias("bucket")
-        )
+    members = materialize(banded.join(shared, "bucket"), "members")
+    meets = materialize(members.groupBy("id").agg(F.sum("n").alias("meets")), "documents-that-meet")
+    sketches = signed.select("id", "sketch").join(meets.select("id"), "id")
+    texts = materialize(docs.join(sketches, "id").select("id", "text", "sketch").dropDuplicates(["id"]), "texts-that-meet")
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+
+    def follow_leaders(members, links):
+        fruitful = True
+        while fruitful and not members.isEmpty():
+            close, members, fruitful = _led(members, texts, similarity)
+            links = links.union(close)
+            members = _parted(members, links)
+        return members, links
+
+    with small_batches(docs.sparkSession):
+        members, links = follow_leaders(members.drop("n").join(meets, "id").withColumn("component", F.col("id")), links)
+        if members.isEmpty():
+            return links
+        # What is left may be many texts that share a passage and little else: they meet anew by rare elements.
+        left = materialize(texts.join(members.select("id").distinct(), "id"), "texts-left")
+        rare = materialize(_rare_elements(left, similarity), "rare-elements")
+        members, links = follow_leaders(_parted(rare.join(meets, "id"), links), links)
+        members = members.join(left.select("id", "sketch"), "id")
+        one = members.select("bucket", F.col("id").alias("a"), F.col("sketch").alias("one"), F.col("component").alias("c"))
+        other = members.select("bucket", F.col("id").alias("b"), F.col("sketch").alias("other"), F.col("component").alias("d"))
+        pairs = one.join(other, "bucket").where((F.col("c") < F.col("d")) & _may_be_close("one", "other", similarity))
+        pairs = materialize(pairs.select("a", "b").distinct(), "pairs")
+        return links.union(materialize(_close(pairs, texts, similarity), "close-pairs"))
 
 
 def find_near_duplicates(
@@ -190,7 +279,7 @@ def find_near_duplicates(
     with small_batches(docs.sparkSession):
         signed = materialize(_signatures(docs), "signatures")
     first = materialize(signed.groupBy("content").agg(F.min("id").alias("id")), "distinct-texts")
-    distinct = materialize(signed.join(first, ["content", "id"]).select("id", "signature").dropDuplicates(["id"]), "signatures")
+    distinct = materialize(signed.join(first, ["content", "id"]).select("id", "signature", "sketch").dropDuplicates(["id"]), "signatures")
     links = _links(distinct, docs, similarity)
 
     groups = first.select("content", F.col("id").alias("node"))

@@ -118,6 +118,17 @@ def test_signatures_estimate_weighted_overlap():
     assert len(near_duplicates.signature(*one)) == near_duplicates.REGISTERS
 
 
+def classes_by_brute_force(rows):
+    memo, group = word_memo(), {k: k for k, _ in rows if k is not None}
+    bags = {k: near_duplicates.bag(t, memo) for k, t in rows if k is not None}
+    for a in sorted(group):
+        for b in sorted(group):
+            if a < b and group[a] != group[b] and near_duplicates.overlap(bags[a], bags[b]) >= 0.8:
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    return group
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(2)
     rows, key = [(1, None), (2, None), (3, ""), (4, "..."), (5, "a b"), (6, "A, b!"), (None, "a b")], 10
@@ -131,17 +142,32 @@ def test_near_duplicates_equal_brute_force(spark):
             key += 1
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.cluster_id for r in near_duplicates.find_near_duplicates(df).collect()}
-    memo, group = word_memo(), {k: k for k, _ in rows if k is not None}
-    bags = {k: near_duplicates.bag(t, memo) for k, t in rows if k is not None}
-    for a in sorted(group):
-        for b in sorted(group):
-            if a < b and group[a] != group[b] and near_duplicates.overlap(bags[a], bags[b]) >= 0.8:
-                low, high = sorted((group[a], group[b]))
-                group = {k: low if g == high else g for k, g in group.items()}
-    assert got == group
+    assert got == classes_by_brute_force(rows)
     assert near_duplicates.find_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_small_families_under_a_common_passage_stay_together(spark):
+    draw = random.Random(5)
+    prose = lambda n: [f"v{draw.randint(0, 10**6)}" for _ in range(n)]
+    passage, rows = prose(250), []
+    for family in range(150):
+        words = passage + prose(50)
+        edited = [*words[:-28], *prose(28)]
+        rows += [(2 * family, " ".join(words)), (2 * family + 1, " ".join(edited))]
+    got = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = classes_by_brute_force(rows)
+    assert {r.doc_id: r.cluster_id for r in got} == want and len(set(want.values())) == 150
+
+
+def test_parities_rule_out_no_close_pair():
+    draw = np.random.default_rng(6)
+    for n in (5, 300, 9000):
+        found = np.unique(draw.integers(0, 2**63, n).astype(np.uint64))
+        a, b = (near_duplicates.elements(found, draw.integers(1, 4, len(found))) for _ in range(2))
+        differ = np.bitwise_count((near_duplicates.parities(a) ^ near_duplicates.parities(b)).view(np.uint64)).sum()
+        assert 0 < differ <= len(np.setxor1d(a, b))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 150), (150, 200)]
     got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
