@@ -159,6 +159,13 @@ def test_small_families_under_a_common_passage_stay_together(spark):
     assert {r.doc_id: r.cluster_id for r in got} == want and len(set(want.values())) == 150
 
 
+def test_a_class_with_several_centres_is_one_class(spark):
+    words = [f"v{i}" for i in range(1000)]
+    rows = [(i, " ".join(words[15 * i : 15 * i + 200])) for i in range(50)]  # each is close to the next one only
+    got = near_duplicates.find_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.cluster_id for r in got} == classes_by_brute_force(rows) == dict.fromkeys(range(50), 0)
+
+
 def test_parities_rule_out_no_close_pair():
     draw = np.random.default_rng(6)
     for n in (5, 300, 9000):
