@@ -16,8 +16,13 @@ from platewise.session import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sets ``lang`` to the language of the text; texts without any letter go."""
+    """Sets ``lang`` to the language of the text; texts without any letter go.
+
+    Where no text has a language to learn from, ``lang`` stays as it is.
+    """
     model = language.fit(docs, ~jobs.held_out(), "doc_id", "text", "lang")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, model).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 

@@ -201,3 +201,12 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert sorted(kept) == [0, 1, 2, 3, 4, 5, 14] and [kept[i] for i in range(6)] == clean
     assert kept[14].startswith("write to <EMAIL> ")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(kept)
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    import corpus_pipeline
+
+    rows = [(1, "plain words", None), (2, "été", None), (3, "123 ...", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == rows[:2]
