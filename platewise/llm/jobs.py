@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import contamination, fingerprints, language, near_duplicates, packing, pii, token_counts, token_files, urls, warc
+from platewise.llm import close_vectors, contamination, fingerprints, language, near_duplicates, packing, pii, token_counts, token_files, urls, warc
 from platewise.session import work_path
 
 #: Verdicts for hosts with their subdomains, by the start of the path.
@@ -112,3 +112,9 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_duplicates.find_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def close_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly parallel embeddings; the one with the smallest id of each is kept."""
+    found = close_vectors.find_close_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
