@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.text import map_columns, shingles, word_memo
+from platewise.llm.text import SHINGLE_WORDS, WORD, Memo, map_columns, shingles, word_memo
 
 CONTAINMENT = 0.8
 BLOCK_CHARS = 20_000_000
@@ -32,12 +32,17 @@ class ItemIndex:
         memo = word_memo()
         self.threshold, self.ids, self.sets = threshold, [], []
         by_size: dict[int, list[int]] = {}
+        short: set[int] = set()
         for item_id, text in items:
+            if 0 < (words := len(WORD.findall((text or "").lower()))) < SHINGLE_WORDS:
+                short.add(words)
             found = np.unique(shingles(text, memo))
             if len(found):
                 by_size.setdefault(len(found), []).append(len(self.ids))
                 self.ids.append(item_id)
                 self.sets.append(found)
+        #: Items of fewer words than a shingle are found as runs of just so many.
+        self.short = sorted(short)
         hashes, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for size, members in by_size.items():
             kept = size - math.ceil(threshold * size - 1e-9) + 1
@@ -49,8 +54,9 @@ class ItemIndex:
         self.maybe = np.zeros(1 << _BITS, bool)
         self.maybe[self.hashes >> np.uint64(64 - _BITS)] = True
 
-    def search(self, found: np.ndarray) -> list[tuple[int, float]]:
-        """Positions and containments of the items that a document with these shingles holds."""
+    def search(self, text: str | None, memo: Memo) -> list[tuple[int, float]]:
+        """Positions and containments of the items that a document holds."""
+        found = np.concatenate([shingles(text, memo, width) for width in (SHINGLE_WORDS, *self.short)])
         some = found[self.maybe[found >> np.uint64(64 - _BITS)]]
         if not len(some):
             return []
@@ -74,7 +80,8 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document and item it contains: both ids and ``containment``, at least ``threshold``.
 
-    Shingles are five words; an item or document of fewer words is one shingle.
+    Shingles are five words; an item of fewer words is found wherever they stand
+    in a row. The result has no other columns, whatever those of the inputs are.
     Null, empty and wordless texts match nothing. Items go to the executors in
     blocks of about ``block_chars`` characters, each block searched in all
     documents, so memory stays bounded for any number of items. Repeated input
@@ -97,7 +104,7 @@ def find_contamination(
             def work(ids, texts):
                 out = {doc_id: [], "item_id": [], "containment": []}
                 for key, text in zip(ids, texts):
-                    for i, share in index.value.search(shingles(text, memo)):
+                    for i, share in index.value.search(text, memo):
                         for name, value in zip(out, (key, index.value.ids[i], share)):
                             out[name].append(value)
                 return out

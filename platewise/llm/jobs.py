@@ -73,9 +73,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = pii.find_personal_data(docs.select("doc_id", "text"), pii.fit_tagger(docs))
     base = F.split("base_spans", ",")
-    counts = [
-        F.size(F.filter(base, lambda s, kind=kind: s.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS
-    ]
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter(base, lambda s: s.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+
     # All spans in one order: by kind as listed, then by start.
     every = F.filter(F.concat(base, F.split("added_spans", ",")), lambda s: s != "")
     kinds = F.array(*map(F.lit, pii.KINDS))
@@ -84,7 +85,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.split_part(s, F.lit(":"), F.lit(2)).cast("int").alias("start"), s.alias("span"),
     ))
     spans = F.array_join(F.transform(F.array_sort(keyed), lambda x: x["span"]), ",")
-    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), spans.alias("spans"))
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2("base_spans", 256).alias("base_sha256"), spans.alias("spans"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

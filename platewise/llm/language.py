@@ -12,7 +12,6 @@ crosses a window's edge, which costs every language at most one phrase a window.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,6 @@ UNDETERMINED = "und"
 WINDOW = 256
 LANES = 4096
 
-_LETTER = re.compile(r"[^\W\d_]")
 _TO_SPACE = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -69,6 +67,7 @@ class Model:
     """``table[state * width + symbol]`` holds the next state's row start, doubled, plus 1 where a phrase begins."""
 
     languages: list[str]
+    weights: np.ndarray  # bits that a phrase costs: it names a place in the language's sample
     symbols: np.ndarray  # byte to symbol; 0 stands for bytes no language has, 1 for padding
     width: int
     starts: np.ndarray
@@ -97,7 +96,8 @@ class Model:
             tables.append(table)
             rows += len(moves)
         kind = np.int32 if rows * width * 2 < 2**31 else np.int64
-        return cls(sorted(texts), symbols, width, np.array(starts, kind), np.concatenate(tables).astype(kind).ravel())
+        weights = np.array([np.log2(len(text) + 1) for _, text in sorted(texts.items())])
+        return cls(sorted(texts), weights, symbols, width, np.array(starts, kind), np.concatenate(tables).astype(kind).ravel())
 
     def phrases(self, texts: list[bytes]) -> np.ndarray:
         """Phrases that each text (row) needs in each language (column)."""
@@ -125,17 +125,18 @@ class Model:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score per text.
 
-        The score is how many per cent fewer phrases the winner needs than the
-        next language, as a fraction. Texts without a letter are ``und`` with
+        The language wins in which the phrases take the fewest bits, so that a
+        larger sample, with its longer matches, has no advantage. The score is the
+        share of bits that the winner saves against the next language. Texts without a letter are ``und`` with
         score 0; ties go to the language first in the alphabet.
         """
-        clean = [normalise(t) if t and _LETTER.search(t) else b"" for t in texts]
+        clean = [normalise(t) if t and any(map(str.isalpha, t)) else b"" for t in texts]
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         if not self.languages:
             return names, scores
-        counts = self.phrases(clean)
-        best = counts.argmin(axis=1)
-        ranked = np.sort(counts, axis=1)
+        bits = self.phrases(clean) * self.weights
+        best = bits.argmin(axis=1)
+        ranked = np.sort(bits, axis=1)
         for i, text in enumerate(clean):
             if text:
                 names[i] = self.languages[best[i]]
@@ -147,15 +148,18 @@ def fit(
     df: DataFrame, labelled: Column, id_column: str, text_column: str, lang_column: str,
     excerpts: int = 64, excerpt_chars: int = 400,
 ) -> Model:
-    """Learns from at most ``excerpts`` texts of each language, up to ``excerpt_chars`` characters of each.
+    """Learns from at most ``excerpts`` texts of each language, a stretch of up to ``excerpt_chars`` characters of each.
+
+    Where a stretch begins is drawn by hash, since texts often open alike.
 
     ``labelled`` selects the rows to learn from; those without a language are
     left out. Every language gives one row per hash slot, so a language that
     fills most of the table gathers no more than a rare one.
     """
+    draw = F.xxhash64(F.col(id_column).cast("string"))
+    begin = F.pmod(F.xxhash64(draw), F.greatest(F.length(text_column) - excerpt_chars, F.lit(0)) + 1) + 1
     rows = df.where(labelled).select(
-        F.col(lang_column).alias("lang"), F.xxhash64(F.col(id_column).cast("string")).alias("draw"),
-        F.substring(text_column, 1, excerpt_chars).alias("text"),
+        F.col(lang_column).alias("lang"), draw.alias("draw"), F.substr(text_column, begin.cast("int"), F.lit(excerpt_chars)).alias("text")
     ).where("lang IS NOT NULL")
     slot = F.pmod("draw", F.lit(excerpts))
     drawn = rows.groupBy("lang", slot.alias("slot")).agg(F.min("draw").alias("draw")).select("lang", "draw")

@@ -123,7 +123,7 @@ def place(pieces: DataFrame, capacity: int = CAPACITY, group_items: int = GROUP_
             (F.col("rows")[0] * 2 + 1).alias("sequence_id"), F.explode(F.arrays_zip("rows", "offsets")).alias("x")
         )
         placed = placed.union(each.select("x.rows", "sequence_id", "x.offsets"))
-    return placed
+    return placed.withColumn("offset", F.col("offset").cast("long"))
 
 
 def pack_documents(

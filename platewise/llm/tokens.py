@@ -9,8 +9,9 @@ repeats are looked up: the ids are those of the whole text.
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Iterator
-from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 
@@ -38,7 +39,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.limit, self.longest = limit, longest
+        self.limit, self.longest, self.used = limit, longest, time.monotonic()
         self.known: dict[str, bytes] = {}  # each part with the space before it
         self.signs = dict(zip(".,", self._library([".", ","])))
         # Every character of a byte-level token stands for one byte.
@@ -84,6 +85,7 @@ class Encoder:
                 for i in places:
                     ids[i] = new[parts[i]]
                 out.append(np.frombuffer(b"".join(ids), np.uint32))
+            self.used = time.monotonic()
         return out
 
     @staticmethod
@@ -93,7 +95,35 @@ class Encoder:
         return text.split(" ")
 
 
-@lru_cache(maxsize=1)
+IDLE_SECONDS = 3
+_kept: dict[str, Encoder] = {}
+
+
+def _free_idle() -> None:
+    for file, kept in list(_kept.items()):
+        if time.monotonic() - kept.used > IDLE_SECONDS:
+            del _kept[file]
+    if _kept:
+        _look_later()
+
+
+def _look_later() -> None:
+    timer = Timer(IDLE_SECONDS, _free_idle)
+    timer.daemon = True
+    timer.start()
+
+
 def encoder(tokenizer_file: str) -> Encoder:
-    """The encoder of this process, which keeps the parts it has learned from one task to the next."""
-    return Encoder(tokenizer_file)
+    """The encoder of this process, with the parts that earlier tasks have taught it.
+
+    A process outlives its tasks, so an encoder that has had no text for a few
+    seconds is freed: its memory is needed by whatever runs next.
+    """
+    found = _kept.get(tokenizer_file)
+    if found is None:
+        found = Encoder(tokenizer_file)
+        _kept.clear()
+        _kept[tokenizer_file] = found
+        _look_later()
+    found.used = time.monotonic()
+    return found

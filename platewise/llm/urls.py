@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.session import materialize
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = [
     "n_chars", "path_chars", "depth", "digit_ratio", "entropy", "parameters", "host_labels", "hyphens",
@@ -81,7 +83,7 @@ class UrlModel:
 
     def _vectors(self, df: DataFrame) -> DataFrame:
         for name, rates in self.suffixes.items():
-            df = df.join(F.broadcast(rates), name, "left").fillna(self.share, [f"{name}_rate"])
+            df = df.join(rates, name, "left").fillna(self.share, [f"{name}_rate"])
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -93,25 +95,26 @@ class UrlModel:
 
 
 def fit(df: DataFrame, max_examples: int = 20_000, trees: int = 10, depth: int = 4) -> UrlModel:
-    """Learns from rows with a verdict in ``ruled``, at most about ``max_examples`` of them, drawn by hash.
+    """Learns from the rows with a verdict in ``ruled``.
 
-    The suffix tables have at most one row per example, which bounds their broadcast.
+    The shares of blocked URLs by suffix come from all of them, the trees from
+    about ``max_examples``, drawn by hash.
     """
     labelled = df.where("ruled IS NOT NULL")
-    total = labelled.count()
+    blocked = (F.col("ruled") == "block").cast("double")
+    total, share = labelled.agg(F.count(F.lit(1)), F.avg(blocked)).first()
+    share = share or 0.0
+    if share in (0.0, 1.0):
+        return UrlModel(None, {}, share)
     draw = F.pmod(F.xxhash64("host", "path", "n_chars", F.col("entropy")), F.lit(1 << 20))
     examples = labelled.where(draw < int((1 << 20) * min(1.0, max_examples / max(total, 1))) + 1)
-    examples = examples.withColumn("label", (F.col("ruled") == "block").cast("double")).persist()
+    examples = examples.withColumn("label", blocked).persist()
     try:
-        share = examples.agg(F.avg("label")).first()[0] or 0.0
-        if share in (0.0, 1.0):
-            return UrlModel(None, {}, share)
         # Rates lean towards the overall share where a suffix has few examples.
-        rate = (F.sum("label") + 5 * share) / (F.count(F.lit(1)) + 5)
-        spark, suffixes = df.sparkSession, {}
-        for name in ("suffix1", "suffix2"):
-            rows = examples.groupBy(name).agg(rate.alias(f"{name}_rate")).collect()
-            suffixes[name] = spark.createDataFrame([tuple(r) for r in rows], f"{name} string, {name}_rate double")
+        rate = (F.sum(blocked) + 5 * share) / (F.count(F.lit(1)) + 5)
+        suffixes = {
+            name: materialize(labelled.groupBy(name).agg(rate.alias(f"{name}_rate")), "suffix-rates") for name in ("suffix1", "suffix2")
+        }
         model = UrlModel(None, suffixes, share)
         classifier = GBTClassifier(labelCol="label", featuresCol="features", maxIter=trees, maxDepth=depth, seed=7)
         model.trees = classifier.fit(model._vectors(examples).select("label", "features"))
