@@ -50,6 +50,22 @@ def pool_entries(df: DataFrame, columns: list[str], chunk: int = CHUNK) -> DataF
     return small.unionByName(hot).drop("_copies")
 
 
+# A draw never needs more of a group than this share of its places, nor fewer than so many rows.
+SPARE, LEAST = 4, 1000
+
+
+def thin(df: DataFrame, order: Column, size: Column, places: Column) -> DataFrame:
+    """Keep about ``places`` times ``SPARE`` of each group's ``size`` rows, those with the lowest ``order``.
+
+    ``order`` must be a well-mixed non-negative hash. So many rows are left that
+    ``places`` draws from them repeat a row hardly more often than draws from all.
+    Groups of up to ``LEAST`` rows stay whole. ``places`` is rounded up to a
+    power of two, so that one more draw rarely changes which rows are left.
+    """
+    wanted = F.greatest(F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(places, F.lit(1))))) * SPARE, F.lit(float(LEAST)))
+    return df.where(order / F.lit(float(2**63)) < wanted / size)
+
+
 # Hash buckets per group when numbering. The bucket count is part of the
 # numbering order, so it is a fixed parameter rather than the session's
 # parallelism: draws must not change when a cluster changes its settings.

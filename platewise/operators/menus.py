@@ -9,7 +9,10 @@ Shared menu: every day samples each pool entry with probability
 hash. The per-day top-k is a ranked window with a literal limit, planned as
 a partial top-k in each task before the shuffle.
 
-Personalised menu: each diet's eligible entries are numbered 1..n (see
+Personalised menu: a diet's pool is a random part of its eligible entries, a
+few times as large as its users have menu places (a small diet's pool is all of
+them), so the ranking grows with what users need and not with diets times
+products. The pool is numbered 1..n (see
 :func:`platewise.operators.entries.number_within`); a user's slot s on day
 j takes position ``(H(user, j) mod n + s - 1) mod n + 1``, so one day never
 repeats an entry and each user costs at most ``days * items`` rows. The
@@ -24,8 +27,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.hashing import stable_hash
 from platewise.operators.catalogue import CLEAN_COLUMNS
-from platewise.operators.diets import CAPS, CAP_NUTRIENT, broadcast_if_small, eligible_pairs
-from platewise.operators.entries import COPY_COL, number_within, pool_entries
+from platewise.operators.diets import CAP_NUTRIENT, broadcast_if_small, eligible_pairs
+from platewise.operators.entries import COPY_COL, number_within, pool_entries, thin
 from platewise.session import materialize
 
 DAYS = 7
@@ -75,20 +78,46 @@ def shared_menu(entries: DataFrame, days: list[int], items: int = ITEMS, fractio
     )
 
 
-def numbered_pool(products: DataFrame, diets: DataFrame, buckets: int, seed: int = SEED,
+def stored_entries(products: DataFrame, seed: int, tag: str) -> DataFrame:
+    """The catalogue's entries, stored once with an ``entry`` id and a ``_hash`` to draw by."""
+    entries = catalogue_entries(products).withColumn("_hash", entry_hash(seed, tag))
+    return materialize(entries.withColumn("entry", F.monotonically_increasing_id()), "entries")
+
+
+def places_per_diet(users: DataFrame, days: int = DAYS, items: int = ITEMS) -> DataFrame:
+    """Menu places (``places``) that the matched users of each diet have in so many days."""
+    return users.groupBy("regime").agg((F.count(F.lit(1)) * days * items).alias("places"))
+
+
+def needed_pairs(entries: DataFrame, diets: DataFrame, places: DataFrame, small: bool | None = None,
+                 counted: Column | None = None) -> DataFrame:
+    """Eligible pairs of ``regime`` and ``entry`` with their draw, thinned to what the ``places`` need.
+
+    Pairs are counted in one pass that shuffles a count per diet. The second
+    pass leaves only pairs that may be drawn. ``counted`` restricts which
+    entries count for a diet's size.
+    """
+    pairs = eligible_pairs(entries, diets, small=small)
+    size = F.count(F.when(F.lit(True) if counted is None else counted, 1)).alias("_size")
+    needs = materialize(pairs.groupBy("regime").agg(size).join(places, "regime", "left"), "pool_needs")
+    needs, _ = broadcast_if_small(needs, small=small)
+    drawn = pairs.withColumn("_draw", stable_hash(0, "_hash", "regime")).join(needs, "regime")
+    return thin(drawn, F.col("_draw"), F.col("_size"), F.coalesce("places", F.lit(0))).drop("_size", "places")
+
+
+def numbered_pool(products: DataFrame, diets: DataFrame, places: DataFrame, buckets: int, seed: int = SEED,
                   small: bool | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Eligible entries per diet numbered ``pos`` 1..n, ``n`` per diet, and the entries.
+    """Each diet's pool of eligible entries numbered ``pos`` 1..n, ``n`` per diet, and the entries.
 
-    ``products`` are clean product rows, ``diets`` resolved diets. Diets with
-    no eligible entry are absent from the first two results. The catalogue is
-    stored once with an ``entry`` id; the far more numerous pairs of diet and
-    entry are never stored, and travel as an id and a hash when they are ranked.
+    ``products`` are clean product rows, ``diets`` resolved diets, and
+    ``places`` gives the menu places to fill per ``regime``. Diets with no
+    eligible entry are absent from the first two results.
     """
-    entries = materialize(catalogue_entries(products).withColumn("entry", F.monotonically_increasing_id()), "entries")
-    pairs = eligible_pairs(entries, diets, small=small).select(
-        "regime", "entry", entry_hash(seed, "pool", "regime").alias("_draw")
-    )
-    pool, sizes = number_within(pairs, ["regime"], F.col("_draw"), ["entry"], buckets)
+    entries = stored_entries(products, seed, "pool")
+    pairs = needed_pairs(entries, diets, places, small).select("regime", "entry", "_draw")
+    # The kept draws are the lowest ones; ranking needs them well mixed.
+    order = stable_hash(seed, "_draw")
+    pool, sizes = number_within(pairs, ["regime"], order, ["entry"], buckets)
     return pool.drop("_draw"), materialize(sizes, "pool_sizes"), entries
 
 
@@ -130,29 +159,35 @@ def draw_menus(users: DataFrame, pool: DataFrame, sizes: DataFrame, entries: Dat
     return drawn.join(entries.select("entry", *CLEAN_COLUMNS, COPY_COL), "entry").drop("entry")
 
 
-def _add_portion(df: DataFrame, totals: dict[str, str], out: str = "portion_g") -> DataFrame:
+def day_total(nutrient: str) -> Column:
+    """Sum of a nutrient as a decimal: a total of doubles would depend on the order of the rows in its last bits."""
+    return F.sum(F.col(nutrient).cast("decimal(18,9)"))
+
+
+def _add_portion(df: DataFrame, totals: dict[str, str]) -> DataFrame:
     """Add the largest whole gram portion (at most 100) keeping every capped total within its cap.
 
     ``totals`` maps each cap column to the column holding the day's
-    per-100 g total of its nutrient. A zero total never binds. The
-    floating-point estimate is corrected by one gram either way so that the
-    bound is exact; each step is its own column so no expression is copied.
+    per-100 g total of its nutrient, as decimals (see :func:`day_total`). A zero
+    total never binds. The floating-point estimate is corrected by one gram either
+    way so that the bound is exact; each step is its own column so no expression
+    is copied.
     """
     def ok(p: Column) -> Column:
         cond = None
         for cap, t in totals.items():
-            term = F.col(t) * p / F.lit(100.0) <= F.col(cap)
+            term = F.col(t) * p <= F.col(cap).cast("bigint") * 100
             cond = term if cond is None else cond & term
         return cond
 
-    ratios = [F.when(F.col(t) > 0, F.lit(100.0) * F.col(cap) / F.col(t)) for cap, t in totals.items()]
+    ratios = [F.when(F.col(t) > 0, F.lit(100.0) * F.col(cap) / F.col(t).cast("double")) for cap, t in totals.items()]
     p0 = F.floor(F.least(F.lit(100.0), *ratios)).cast("int")
     p1 = F.when((F.col("_p0") < 100) & ok(F.col("_p0") + 1), F.col("_p0") + 1).otherwise(F.col("_p0"))
     p2 = F.when(ok(F.col("_p1")), F.col("_p1")).otherwise(F.col("_p1") - 1)
     return (
         df.withColumn("_p0", p0)
         .withColumn("_p1", p1)
-        .withColumn(out, p2.cast("int"))
+        .withColumn("portion_g", p2.cast("int"))
         .drop("_p0", "_p1")
     )
 
@@ -165,13 +200,11 @@ def fit_portions(items: DataFrame) -> DataFrame:
     per-100 g values times portion / 100) stays within its cap. Since each
     item fits its diet alone, the portion is at least 100 / items grams.
     """
-    sums = items.groupBy("utilisateur_id", "jour").agg(
+    out = with_portions(items).groupBy("utilisateur_id", "jour").agg(
         F.count(F.lit(1)).cast("int").alias("n_items"),
-        *[F.sum(n).alias(f"_t_{n}") for n in CAP_NUTRIENT.values()],
-        F.sum("salt_100g").alias("_t_salt_100g"),
-        *[F.first(c).alias(c) for c in CAPS],
+        *[day_total(n).alias(f"_t_{n}") for n in [*CAP_NUTRIENT.values(), "salt_100g"]],
+        F.first("portion_g").alias("_p"),
     )
-    out = _add_portion(sums, {cap: f"_t_{n}" for cap, n in CAP_NUTRIENT.items()}, "_p")
     scaled = {
         "carbohydrates_g": "_t_carbohydrates_100g",
         "proteins_g": "_t_proteins_100g",
@@ -184,14 +217,14 @@ def fit_portions(items: DataFrame) -> DataFrame:
         F.col("jour").cast("int"),
         "n_items",
         F.col("_p").cast("int").alias("portion_g"),
-        *[(F.col(t) * F.col("_p") / F.lit(100.0)).alias(name) for name, t in scaled.items()],
+        *[(F.col(t) * F.col("_p") / 100).cast("double").alias(name) for name, t in scaled.items()],
     )
 
 
 def with_portions(items: DataFrame) -> DataFrame:
     """Add ``portion_g`` to every item, computed over its user-day in one window."""
     day = Window.partitionBy("utilisateur_id", "jour")
-    with_totals = items.withColumns({f"_t_{n}": F.sum(n).over(day) for n in CAP_NUTRIENT.values()})
+    with_totals = items.withColumns({f"_t_{n}": day_total(n).over(day) for n in CAP_NUTRIENT.values()})
     totals = {cap: f"_t_{n}" for cap, n in CAP_NUTRIENT.items()}
     return _add_portion(with_totals, totals).drop(*totals.values())
 

@@ -16,8 +16,8 @@ from platewise.functions.parsing import is_missing, read_number
 from platewise.operators import catalogue as cat
 from platewise.operators import profiling as prof
 from platewise.session import work_path
-from platewise.sources.sinks import write_export, write_parquet
-from platewise.sources.tables import FOOD_PRODUCTS, read_catalogue_tsv, read_table
+from platewise.sources.sinks import read_csv, write_csv, write_parquet
+from platewise.sources.tables import DAMAGED, FOOD_PRODUCTS, read_table, read_unquoted
 
 # Text columns of the export that carry product information (all but the
 # always-empty packaging column), used by the completeness histogram.
@@ -215,11 +215,30 @@ def profile_clean_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_products_tsv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the catalogue as a tab-separated export and read it back by header as text.
 
-    Exercises the delimited reader on the real table: every column returns
-    as text, with timestamps in their written text form.
+    Every column returns as text, with timestamps in their written form; null,
+    empty text, quotes and line breaks stay as they are.
     """
     folder = folder or work_path(spark, "catalogue_tsv")
     raw = raw_products(spark, data_dir)
     as_text = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
-    write_export(as_text, folder, sep="\t")
-    return read_catalogue_tsv(spark, folder)
+    write_csv(as_text, folder, sep="\t")
+    return read_csv(spark, folder, sep="\t")
+
+
+def take_in_export(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Store the clean products of a public catalogue export, and its damaged lines in a table of their own.
+
+    The export is tab-separated text without quoting. ``products`` and
+    ``damaged_lines`` under ``output_dir`` are replaced; nothing else stays
+    behind. Returns both: clean rows with ``damaged`` false, damaged lines with
+    their text in ``line``.
+    """
+    output_dir = output_dir or work_path(spark, "export_intake")
+    read = read_unquoted(spark, path)
+    products, damaged = os.path.join(output_dir, "products"), os.path.join(output_dir, "damaged_lines")
+    write_parquet(read.where(F.col(DAMAGED).isNotNull()).select(F.col(DAMAGED).alias("line")), damaged)
+    write_parquet(cat.clean_products(read.where(F.col(DAMAGED).isNull())), products)
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in spark.read.parquet(products).schema]
+    return spark.read.parquet(products).select(F.lit(False).alias("damaged"), F.lit(None).cast("string").alias("line"), "*").unionAll(
+        spark.read.parquet(damaged).select(F.lit(True), "line", *nothing)
+    )

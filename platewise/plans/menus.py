@@ -22,6 +22,7 @@ from platewise.sources.sinks import (
     write_csv,
     write_parquet,
 )
+from platewise.sources.tables import read_catalogue_tsv, read_delimited
 from platewise.plans.catalogue import clean_products, raw_products
 from platewise.plans.diets import clean_users, raw_diets, raw_users, resolve_diets
 
@@ -130,8 +131,8 @@ def plan_items(products: DataFrame, diets: DataFrame, users: DataFrame, buckets:
                seed: int = mn.SEED, days: int = mn.DAYS, items: int = mn.ITEMS) -> DataFrame:
     """Drawn items with the user's columns, diet caps, ``jour``, ``slot`` and product columns."""
     small = dt.is_small(diets)
-    pool, sizes, entries = mn.numbered_pool(products, diets, buckets, seed, small)
     matched = mn.matched_users(users, diets, small)
+    pool, sizes, entries = mn.numbered_pool(products, diets, mn.places_per_diet(matched, days, items), buckets, seed, small)
     return mn.draw_menus(matched, pool, sizes, entries, days, items, seed, small)
 
 
@@ -224,33 +225,41 @@ def unmatched_users_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_menu_reasons(raw_users(spark, data_dir), clean_users(spark, data_dir), diets_raw, diets, sizes)
 
 
-def read_input(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, or a headed export with every column as text: tab-separated when named ``.tsv``, else by commas."""
+def read_input(spark: SparkSession, path: str, own_files: bool = False) -> DataFrame:
+    """A Parquet table, or a headed export with every column as text: tab-separated when named ``.tsv``, else by commas.
+
+    Quotes are ordinary characters in tab-separated exports, as public sources
+    ship them. ``own_files`` are files that this library wrote (``write_csv``).
+    """
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_csv(spark, path, sep="\t" if path.endswith(".tsv") else ",")
+    tabs = path.endswith(".tsv")
+    if own_files:
+        return read_csv(spark, path, sep="\t" if tabs else ",")
+    return read_catalogue_tsv(spark, path) if tabs else read_delimited(spark, path)
 
 
 def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_path: str,
-            output_dir: str, seed: int = mn.SEED, link_table: str | None = None) -> DataFrame:
+            output_dir: str, seed: int = mn.SEED, link_table: str | None = None, own_files: bool = False) -> DataFrame:
     """Whole flow from the three raw inputs to stored menus, links and a no-menu report.
 
     Inputs are Parquet tables, tab-separated (``.tsv``) or comma-separated
-    exports. Under ``output_dir`` it writes ``menus`` (headed CSV, replaced on
+    exports (see :func:`read_input`). Under ``output_dir`` it writes ``menus`` (headed CSV, replaced on
     each run), ``links`` (the location of the link table, created when absent
     and only appended with links not yet stored) and ``no_menu`` (users who
     get no menu, with the reason). A rerun with the same inputs leaves the
     same stored rows. Returns the stored menus.
     """
-    products = cat.clean_products(read_input(spark, catalogue_path))
-    diets_raw = read_input(spark, diets_path)
+    products = cat.clean_products(read_input(spark, catalogue_path, own_files))
+    diets_raw = read_input(spark, diets_path, own_files)
     diets = dt.resolve_diets(dt.clean_diets(diets_raw))
-    users_raw = read_input(spark, users_path)
+    users_raw = read_input(spark, users_path, own_files)
     users = dt.clean_users(users_raw)
 
     small = dt.is_small(diets)
-    pool, sizes, entries = mn.numbered_pool(products, diets, default_buckets(spark), seed, small)
-    items = mn.draw_menus(mn.matched_users(users, diets, small), pool, sizes, entries, seed=seed, small=small)
+    matched = mn.matched_users(users, diets, small)
+    pool, sizes, entries = mn.numbered_pool(products, diets, mn.places_per_diet(matched), default_buckets(spark), seed, small)
+    items = mn.draw_menus(matched, pool, sizes, entries, seed=seed, small=small)
     menus_dir = os.path.join(output_dir, "menus")
     write_csv(mn.menu_rows(items), menus_dir)
     stored = read_csv(spark, menus_dir, PUBLISHED_SCHEMA)

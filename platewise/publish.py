@@ -3,7 +3,8 @@
     spark-submit platewise/publish.py products.tsv diets.csv users.csv /data/out --seed 42
 
 The inputs are headed files, or folders of such files, with names that end in
-``.tsv`` (tab-separated), ``.parquet`` or anything else (comma-separated).
+``.tsv`` (tab-separated, without quoting), ``.parquet`` or anything else
+(comma-separated). Files that this library wrote are read with ``--own-files``.
 Prints how many rows were read, kept and stored.
 """
 
@@ -26,9 +27,10 @@ def main(arguments: Sequence[str] | None = None) -> DataFrame:
     parser.add_argument("users", help="user table")
     parser.add_argument("output", help="folder for the menus, links and users without a menu")
     parser.add_argument("--seed", type=int, default=SEED, help="another seed draws other menus")
+    parser.add_argument("--own-files", action="store_true", help="the inputs were written by this library, with quotes and escaped line breaks")
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("publish menus").getOrCreate()
-    return run_publication(spark, options.products, options.diets, options.users, options.output, options.seed)
+    return run_publication(spark, options.products, options.diets, options.users, options.output, options.seed, options.own_files)
 
 
 if __name__ == "__main__":

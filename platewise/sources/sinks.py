@@ -1,18 +1,20 @@
 """Writers for menus, quarantines, histories and the user-menu link table.
 
-CSV output keeps spaces and line breaks, doubles quotes inside quoted fields,
-and writes null as ``\\N`` and empty text as a quoted empty field, so
-:func:`read_csv` gives the written values. The link table is a catalog table over Parquet at an explicit
+CSV output keeps spaces, doubles quotes inside quoted fields, and writes null
+as ``\\N`` and empty text as a quoted empty field. Line breaks and backslashes in
+text are written as ``\\n``, ``\\r`` and ``\\\\``, so that a record is always one line
+and many tasks can read one file. :func:`read_csv` gives the written values. The link table is a catalog table over Parquet at an explicit
 location, created when absent and appended to with only links not yet stored.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import StringType
 
 _FAITHFUL = {
     "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
@@ -20,8 +22,26 @@ _FAITHFUL = {
 }
 
 
+def _escaped(text: Column) -> Column:
+    for sign, written in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(sign), F.lit(written))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    # Between two written backslashes, any backslash left begins a line break.
+    parts = F.transform(F.split(text, r"\\\\"), lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.when(F.contains(text, F.lit("\\")), F.array_join(parts, "\\")).otherwise(text)
+
+
+def _on_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+    return df.withColumns({name: change(F.col(f"`{name}`")) for name in texts})
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Replace the folder at ``path`` with ``df`` as headed CSV."""
+    df = _on_text(df, _escaped)
     df.write.mode("overwrite").options(**_FAITHFUL, sep=sep).csv(path)
 
 
@@ -35,11 +55,9 @@ def write_export(df: DataFrame, path: str, sep: str = ",") -> None:
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",") -> DataFrame:
     """Read headed files written by :func:`write_csv` with a declared schema, or with every column as text.
 
-    Empty fields of other exports read as null. Fields may hold line breaks,
-    so a file is read by one task; large tables should come as many files.
     """
-    reader = spark.read.options(**_FAITHFUL, sep=sep, multiLine=True, enforceSchema=False)
-    return (reader.schema(schema) if schema else reader).csv(path)
+    reader = spark.read.options(**_FAITHFUL, sep=sep, enforceSchema=False)
+    return _on_text((reader.schema(schema) if schema else reader).csv(path), _unescaped)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

@@ -8,8 +8,10 @@ schema never binds columns by position and no value is altered on read.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FOOD_PRODUCTS = "food_products"
 PRODUCT_UPDATES = "product_updates"
@@ -45,9 +47,36 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     )
 
 
+DAMAGED = "damaged_line"
+
+
+def read_unquoted(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Read a headed export without quoting, as public sources ship it: all columns as text, and ``damaged_line``.
+
+    Only a line feed ends a line; quotes and backslashes are ordinary
+    characters, so none can swallow what follows, and one large file is read by
+    many tasks. Empty values are null. A line with another number of values than
+    the header has its text in ``damaged_line`` and nulls elsewhere; for other
+    lines that column is null. In a folder of files, the header is the first line
+    of the first file, and further copies of it are left out.
+    """
+    first = min(spark.read.text(path).inputFiles(), default=None)
+    begin = spark.read.text(first, lineSep="\n").first() if first else None
+    names = begin.value.removeprefix("\ufeff").rstrip("\r").split(sep) if begin else []
+    lines = spark.read.text(path, lineSep="\n")
+    if begin:
+        lines = lines.where(F.col("value") != begin.value)
+    values = lines.select("value", F.split("value", re.escape(sep), -1).alias("values"))
+    good = F.size("values") == len(names)
+    return values.select(
+        *(F.when(good, F.nullif(F.col("values")[i], F.lit(""))).alias(name) for i, name in enumerate(names)),
+        F.when(~good, F.col("value")).alias(DAMAGED),
+    )
+
+
 def read_catalogue_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a tab-separated catalogue export by header, all columns as text."""
-    return read_delimited(spark, path, sep="\t")
+    """The good lines of a tab-separated catalogue export without quoting, by header, all columns as text."""
+    return read_unquoted(spark, path).where(F.col(DAMAGED).isNull()).drop(DAMAGED)
 
 
 def read_diets_csv(spark: SparkSession, path: str) -> DataFrame:

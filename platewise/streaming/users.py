@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.operators import diets as dt
@@ -33,14 +34,18 @@ def read_user_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
 
 def start_new_user_menus(spark: SparkSession, users: DataFrame, products: DataFrame, diets: DataFrame,
                          output: str, links_location: str, checkpoint: str, seed: int = mn.SEED,
-                         link_table: str | None = None, available_now: bool = True) -> StreamingQuery:
+                         link_table: str | None = None, available_now: bool = True,
+                         places_per_diet: int = 50_000) -> StreamingQuery:
     """Draw each new user's week, append the menu rows and add their links.
 
     ``products`` are clean product rows and ``diets`` resolved diets (both
     static). Menu rows have the published columns (see ``menus.menu_rows``).
+    Since the users to come are unknown, each diet's stored pool is sized for
+    ``places_per_diet`` menu places; more users share its products.
     """
     small = dt.is_small(diets)
-    pool, sizes, entries = mn.numbered_pool(products, diets, BUCKETS, seed, small)
+    places = diets.select("regime", F.lit(places_per_diet).alias("places"))
+    pool, sizes, entries = mn.numbered_pool(products, diets, places, BUCKETS, seed, small)
     pool = pool.checkpoint(eager=True)
     diets = diets.checkpoint(eager=True)
     link_table = link_table or link_table_at(spark, links_location)

@@ -202,3 +202,31 @@ def test_menu_details_carry_links_and_portions(spark, small_dir):
     assert len(merged) == len(details) and (merged.portion_g == merged.portion_g_day).all()
     both = details.merge(items, on=key, suffixes=("", "_item"))
     assert len(both) == len(items) and (both.code.fillna("") == both.code_item.fillna("")).all()
+
+
+def test_portion_at_an_exact_cap_does_not_depend_on_row_order(spark):
+    # Made-up day: 0.7 + 0.1 + 0.2 + ... add up to the cap at 50 g, but not in every order of doubles.
+    parts = [18.57, 40.01, 61.3, 33.12, 47.0, 29.9, 30.1]
+    for order in (parts, parts[::-1], sorted(parts)):
+        rows = [(1, 1, slot, v, 0.0, 0.0, 1.0, 0.0, 130, 9, 9, 900) for slot, v in enumerate(order, 1)]
+        items = spark.createDataFrame(rows, (
+            "utilisateur_id long, jour int, slot int, carbohydrates_100g double, proteins_100g double, fat_100g double, "
+            "energy_100g double, salt_100g double, max_glucides_g int, max_proteines_g int, max_lipides_g int, max_calories int"))
+        day = mn.fit_portions(items).first()
+        assert (day.portion_g, day.carbohydrates_g) == (50, 130.0)
+        assert {r.portion_g for r in mn.with_portions(items).collect()} == {50}
+
+
+def test_a_diet_ranks_no_more_pairs_than_its_users_need(spark):
+    products = spark.range(30_000).selectExpr(
+        "cast(id as string) code", "'n' product_name", "'France' countries_en", "'a' nutriscore_grade", "100D energy_100g",
+        "1D fat_100g", "1D carbohydrates_100g", "1D proteins_100g", "0D salt_100g")
+    diets = spark.createDataFrame([("many", 9, 9, 9, 900), ("few", 9, 9, 9, 900), ("none", 0, 9, 9, 900)],
+                                  "regime string, max_glucides_g int, max_proteines_g int, max_lipides_g int, max_calories int")
+    places = spark.createDataFrame([("many", 10**6), ("few", 49)], "regime string, places long")
+    pool, sizes, _ = mn.numbered_pool(products, diets, places, 64)
+    n = {r.regime: r.n for r in sizes.collect()}
+    assert n.keys() == {"many", "few"} and n["many"] == 30_000 and 800 < n["few"] < 1200
+    assert sorted(r.pos for r in pool.where("regime = 'few'").collect()) == list(range(1, n["few"] + 1))
+    other = mn.numbered_pool(products.repartition(7), diets, places, 64, seed=1)[1]
+    assert {r.regime: r.n for r in other.collect()}["few"] != n["few"]

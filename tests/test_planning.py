@@ -81,9 +81,9 @@ def test_publication_from_files_counts_what_it_stored(spark, small_dir, tmp_path
         df = spark.read.parquet(f"{small_dir}/{table}.parquet")
         paths.append(str(tmp_path / name))
         write_csv(df.select(*(F.col(c).cast("string") for c in df.columns)), paths[-1], sep)
-    first = rows_of(publish.main([*paths, str(tmp_path / "out")]))
+    first = rows_of(publish.main([*paths, str(tmp_path / "out"), "--own-files"]))
     counts = dict(first)
     assert counts["products_read"] == spark.read.parquet(f"{small_dir}/food_products.parquet").count()
     assert counts["users_read"] >= counts["users_clean"] > 0
     assert counts["menu_rows"] == spark.table(link_table_at(spark, str(tmp_path / "out" / "links"))).count() * 7
-    assert rows_of(publish.main([*paths, str(tmp_path / "out"), "--seed", "7"])) == first
+    assert rows_of(publish.main([*paths, str(tmp_path / "out"), "--seed", "7", "--own-files"])) == first
