@@ -9,6 +9,7 @@ from platewise.functions.parsing import is_missing, read_decimal, truncated_int
 from platewise.functions.text import norm_key
 from platewise.operators import catalogue as cat
 from platewise.operators import diets as dt
+from platewise.operators.names import match_misspelt
 from platewise.operators.scalars import with_scalar
 from platewise.session import materialize, work_path
 from platewise.sources.sinks import write_export
@@ -146,6 +147,13 @@ def top_protein_density_per_diet(spark: SparkSession, data_dir: str, k: int = 20
     )
 
 
+def misspelt_diet_match(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Clean users whose diet name matches no diet, with the diets at the fewest typing errors from it."""
+    diets = resolve_diets(spark, data_dir).select("regime", norm_key("regime").alias("key"))
+    every = raw_diets(spark, data_dir).select("regime", norm_key("regime").alias("key"))
+    return match_misspelt(clean_users(spark, data_dir), diets, every, norm_key("regime_alimentaire"), max_edits)
+
+
 def diet_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per declared diet text, how many are clean, and whether it resolves."""
     users = raw_users(spark, data_dir)
