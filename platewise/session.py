@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -39,8 +40,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder path under the shared root for one run of a job."""
-    return os.path.join(shared_root(spark), "platewise", f"{name}-{uuid.uuid4().hex}")
+    """A fresh folder path under the shared root for one run of a job.
+
+    All folders of an application lie in one, named after its id. It can be
+    removed when the application has ended and its results are read or moved.
+    """
+    run = f"run-{spark.sparkContext.applicationId}"
+    return os.path.join(shared_root(spark), "platewise", run, f"{name}-{uuid.uuid4().hex}")
 
 
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
@@ -77,13 +83,35 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def materialize(df, name: str, **options: str):
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def materialize(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and return it read back.
 
     Cuts the lineage like ``checkpoint()`` but stores columnar, compressed
-    files that later scans prune and filter; the folder is fresh per call.
+    files that later scans prune and filter; the folder is fresh per call. The
+    shuffle files behind the table are removed once it is written: jobs of many
+    short rounds would fill the executors' disks with them.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.mode("overwrite").options(**options).parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        df.write.mode("overwrite").options(**options).parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)
+    table = spark.read.parquet(path)
+    _stored[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing reads them any more; leaves others alone."""
+    for table in tables:
+        if path := _stored.pop(table, None):
+            context = table.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
