@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.session import materialize
+from platewise.session import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -31,7 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = joined.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
             least_of.select("a", F.col("m").alias("b"))
         )
-        edges = materialize(small.where("a <> b").distinct(), "links")
+        shorter = materialize(small.where("a <> b").distinct(), "links")
+        discard(edges)
+        edges = shorter
         after = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if after == before:
             break

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
 from platewise.llm.text import Memo, map_columns, mix, shingles, small_batches, word_memo
-from platewise.session import materialize
+from platewise.session import discard, materialize
 
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
@@ -211,7 +211,7 @@ def _rare_elements(texts: DataFrame, similarity: float, sample: int = 2000, most
 def _parted(members: DataFrame, links: DataFrame) -> DataFrame:
     """The members of buckets that hold texts of several components, with their ``component``."""
     found = connected_components(links).withColumnRenamed("node", "id")
-    members = members.drop("component").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members = members.drop("component", "leader", "led").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return materialize(members.join(several.where("low < high").select("bucket"), "bucket"), "parted")
 
@@ -227,7 +227,9 @@ def _led(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataF
     rest = materialize(members.join(leaders, "bucket").where("id <> leader"), "led")
     pairs = materialize(rest.where("component <> led").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
     close = materialize(_close(pairs, texts, similarity), "close-pairs")
-    return close, rest.drop("leader", "led"), close.count() * 10 >= pairs.count() > 0
+    fruitful = close.count() * 10 >= pairs.count() > 0
+    discard(pairs)
+    return close, rest, fruitful
 
 
 def _links(signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -244,9 +246,10 @@ def _links(signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     def follow_leaders(members, links):
         fruitful = True
         while fruitful and not members.isEmpty():
-            close, members, fruitful = _led(members, texts, similarity)
+            close, rest, fruitful = _led(members, texts, similarity)
             links = links.union(close)
-            members = _parted(members, links)
+            before, members = members, _parted(rest, links)
+            discard(before, rest)
         return members, links
 
     with small_batches(docs.sparkSession):
