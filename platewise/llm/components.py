@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from platewise.session import discard, materialize
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour, which has none itself, or larger ones only."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    counted = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return counted.where("smaller > 1 OR smaller = 1 AND larger = 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node it reaches) for every linked node.
 
@@ -19,8 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     greatest, least = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     edges = materialize(links.where("a <> b").select(greatest, least).distinct(), "links")
-    before = None
-    while True:
+    while not _all_stars(edges):
         # Larger neighbours of a node meet its smallest neighbour.
         both = edges.union(edges.select(F.col("b"), F.col("a")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -34,10 +42,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         shorter = materialize(small.where("a <> b").distinct(), "links")
         discard(edges)
         edges = shorter
-        after = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b"), F.col("b")).distinct()
     )

@@ -146,20 +146,23 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _close(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose bags overlap by at least ``similarity``."""
+    """The components ``a``, ``b`` of the pairs whose bags overlap by at least ``similarity``.
+
+    ``pairs`` has the texts' ids ``a`` and ``b`` and their components ``c`` and ``d``.
+    """
 
     def start():
         memo = word_memo()
 
-        def work(a, b, left, right):
+        def work(b, c, d, left, right):
             out = {"a": [], "b": []}
             leader, held = None, None
-            for x, y, first, second in zip(a, b, left, right):
+            for y, one, other, first, second in zip(b, c, d, left, right):
                 if y != leader:
                     leader, held = y, bag(second, memo)
                 if overlap(bag(first, memo), held) >= similarity - 1e-9:
-                    out["a"].append(x)
-                    out["b"].append(y)
+                    out["a"].append(one)
+                    out["b"].append(other)
             return out
 
         return work
@@ -167,7 +170,7 @@ def _close(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     texts = docs.select(F.col("id").alias("a"), F.col("text").alias("left"), F.col("sketch").alias("one"))
     others = docs.select(F.col("id").alias("b"), F.col("text").alias("right"), F.col("sketch").alias("other"))
     joined = pairs.join(texts, "a").join(others, "b").where(_may_be_close("one", "other", similarity))
-    return map_columns(joined.select("a", "b", "left", "right"), start, "a long, b long")
+    return map_columns(joined.select("b", "c", "d", "left", "right"), start, "a long, b long")
 
 
 def _rare_elements(texts: DataFrame, similarity: float, sample: int = 2000, most: int = 200_000) -> DataFrame:
@@ -208,32 +211,45 @@ def _rare_elements(texts: DataFrame, similarity: float, sample: int = 2000, most
     return kept.select("id", F.explode("buckets").alias("bucket"))
 
 
-def _parted(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of buckets that hold texts of several components, with their ``component``."""
-    found = connected_components(links).withColumnRenamed("node", "id")
-    members = members.drop("component", "leader", "led").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+def _parted(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold texts of several components."""
     several = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return materialize(members.join(several.where("low < high").select("bucket"), "bucket"), "parted")
 
 
+def _pairs(rows: DataFrame, *columns: str) -> DataFrame:
+    """Distinct pairs of ids ``a``, ``b`` with their components ``c``, ``d``, from the named columns."""
+    return rows.select(*(F.col(column).alias(name) for column, name in zip(columns, "abcd"))).distinct()
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``id`` and ``component`` after new ``links`` between components."""
+    found = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return components.join(found, "component", "left").select("id", F.coalesce("joined", "component").alias("component"))
+
+
 def _led(members: DataFrame, texts: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame, bool]:
     """Compares each bucket's leader with the members of other components.
 
-    Returns the links, the members without the leaders, which are done with, and
-    whether at least a tenth of the comparisons gave a link.
+    Returns links between components, the members without the leaders, which are
+    done with, and whether at least a tenth of the comparisons gave a link.
     """
     first = F.max(F.struct("meets", F.xxhash64("id").alias("draw"), "id", "component")).alias("first")
     leaders = members.groupBy("bucket").agg(first).select("bucket", F.col("first.id").alias("leader"), F.col("first.component").alias("led"))
     rest = materialize(members.join(leaders, "bucket").where("id <> leader"), "led")
-    pairs = materialize(rest.where("component <> led").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
+    pairs = materialize(_pairs(rest.where("component <> led"), "id", "leader", "component", "led"), "pairs")
     close = materialize(_close(pairs, texts, similarity), "close-pairs")
     fruitful = close.count() * 10 >= pairs.count() > 0
     discard(pairs)
     return close, rest, fruitful
 
 
-def _links(signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of close texts that connect each class of near copies."""
+def _classes(signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """``id`` and ``component`` (the smallest id of its class) of every text that shares a band with another.
+
+    The first links are between texts. Later ones are between the components
+    that texts belong to by then, so each search has only those to connect.
+    """
     band = F.explode(F.array(*(F.xxhash64(F.lit(b), F.slice("signature", b * ROWS + 1, ROWS)) for b in range(BANDS))))
     banded = signed.select("id", band.alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -241,31 +257,33 @@ def _links(signed: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     meets = materialize(members.groupBy("id").agg(F.sum("n").alias("meets")), "documents-that-meet")
     sketches = signed.select("id", "sketch").join(meets.select("id"), "id")
     texts = materialize(docs.join(sketches, "id").select("id", "text", "sketch").dropDuplicates(["id"]), "texts-that-meet")
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    components = meets.select("id", F.col("id").alias("component"))
 
-    def follow_leaders(members, links):
+    def follow_leaders(members, components):
         fruitful = True
         while fruitful and not members.isEmpty():
             close, rest, fruitful = _led(members, texts, similarity)
-            links = links.union(close)
-            before, members = members, _parted(rest, links)
+            components = materialize(_merged(components, close), "components")
+            before, members = members, _parted(rest.select("bucket", "id", "meets").join(components, "id"))
             discard(before, rest)
-        return members, links
+        return members, components
 
     with small_batches(docs.sparkSession):
-        members, links = follow_leaders(members.drop("n").join(meets, "id").withColumn("component", F.col("id")), links)
+        members = members.drop("n").join(meets, "id").join(components, "id")
+        members, components = follow_leaders(members, components)
         if members.isEmpty():
-            return links
+            return components
         # What is left may be many texts that share a passage and little else: they meet anew by rare elements.
         left = materialize(texts.join(members.select("id").distinct(), "id"), "texts-left")
         rare = materialize(_rare_elements(left, similarity), "rare-elements")
-        members, links = follow_leaders(_parted(rare.join(meets, "id"), links), links)
+        members = _parted(rare.join(meets, "id").join(components, "id"))
+        members, components = follow_leaders(members, components)
         members = members.join(left.select("id", "sketch"), "id")
         one = members.select("bucket", F.col("id").alias("a"), F.col("sketch").alias("one"), F.col("component").alias("c"))
         other = members.select("bucket", F.col("id").alias("b"), F.col("sketch").alias("other"), F.col("component").alias("d"))
         pairs = one.join(other, "bucket").where((F.col("c") < F.col("d")) & _may_be_close("one", "other", similarity))
-        pairs = materialize(pairs.select("a", "b").distinct(), "pairs")
-        return links.union(materialize(_close(pairs, texts, similarity), "close-pairs"))
+        pairs = materialize(_pairs(pairs, "a", "b", "c", "d"), "pairs")
+        return _merged(components, materialize(_close(pairs, texts, similarity), "close-pairs"))
 
 
 def find_near_duplicates(
@@ -283,11 +301,8 @@ def find_near_duplicates(
         signed = materialize(_signatures(docs), "signatures")
     first = materialize(signed.groupBy("content").agg(F.min("id").alias("id")), "distinct-texts")
     distinct = materialize(signed.join(first, ["content", "id"]).select("id", "signature", "sketch").dropDuplicates(["id"]), "signatures")
-    links = _links(distinct, docs, similarity)
-
-    groups = first.select("content", F.col("id").alias("node"))
-    groups = groups.join(connected_components(links), "node", "left")
-    groups = groups.select("content", F.coalesce("component", "node").alias("cluster"))
+    groups = first.join(_classes(distinct, docs, similarity), "id", "left")
+    groups = groups.select("content", F.coalesce("component", "id").alias("cluster"))
     classes = signed.select("id", "content").join(groups, "content").groupBy("id").agg(F.min("cluster").alias("cluster"))
     return (
         docs.select("id").join(classes, "id", "left")
