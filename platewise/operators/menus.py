@@ -9,26 +9,28 @@ Shared menu: every day samples each pool entry with probability
 hash. The per-day top-k is a ranked window with a literal limit, planned as
 a partial top-k in each task before the shuffle.
 
-Personalised menu: a diet's pool is a random part of its eligible entries, a
-few times as large as its users have menu places (a small diet's pool is all of
-them), so the ranking grows with what users need and not with diets times
-products. The pool is numbered 1..n (see
-:func:`platewise.operators.entries.number_within`); a user's slot s on day
-j takes position ``(H(user, j) mod n + s - 1) mod n + 1``, so one day never
-repeats an entry and each user costs at most ``days * items`` rows. The
-draw is an equi-join on (diet, position): no user is paired with a whole
-product list.
+Personalised menu: users and products meet in groups (see
+:mod:`platewise.operators.groups`). The products of a user's group that fit the
+diet are in random order, and a day takes as many in a row as it has places, from
+a place that depends on the user and the day. So a day never repeats an entry, and
+totals and portions are worked out where the day is drawn.
+
+Pools for replacements are numbered 1..n per diet (see
+:func:`platewise.operators.entries.number_within`) and hold a random part of its
+eligible entries, a few times as large as the places to fill.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.hashing import stable_hash
 from platewise.operators.catalogue import CLEAN_COLUMNS
-from platewise.operators.diets import CAP_NUTRIENT, broadcast_if_small, eligible_pairs
+from platewise.operators.diets import CAP_NUTRIENT, CAPS, broadcast_if_small, eligible_pairs
 from platewise.operators.entries import COPY_COL, number_within, pool_entries, thin
+from platewise.operators.groups import group_sizes, mixed, plan_in_groups
 from platewise.session import materialize
 
 DAYS = 7
@@ -127,36 +129,34 @@ def matched_users(users: DataFrame, diets: DataFrame, small: bool | None = None)
     return users.join(d, users["regime_alimentaire"] == d["regime"], "inner")
 
 
-def user_days(users: DataFrame, sizes: DataFrame, days: int, items: int, seed: int,
-              small: bool | None = None) -> DataFrame:
-    """One row per (user, jour, slot) with the pool position to draw.
+def plan_days(users: DataFrame, products: DataFrame, diets: DataFrame, days: int = DAYS, items: int = ITEMS,
+              seed: int = SEED, small: bool | None = None) -> tuple[DataFrame, DataFrame]:
+    """One row per user and ``jour`` with the user's columns and the day's products as ``items``; and the size of each diet's choice.
 
-    ``users`` carry ``regime``; ``sizes`` gives ``n`` per regime (n > 0),
-    at most one row per diet, so it is as small as the diet table.
+    ``users`` are matched users (with ``regime`` and caps). A user whose diet has
+    no eligible entry gets no rows.
     """
-    s, _ = broadcast_if_small(sizes, small=small)
-    base = users.join(s, "regime", "inner")
-    day = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("jour")
-    slot = F.explode(F.sequence(F.lit(1), F.least(F.lit(items), F.col("n")).cast("int"))).alias("slot")
-    start = stable_hash(seed, F.lit("user"), "utilisateur_id", "jour") % F.col("n")
-    return (
-        base.select("*", day)
-        .select("*", slot)
-        .withColumn("pos", ((start + F.col("slot") - 1) % F.col("n") + 1).cast("bigint"))
-    )
+    entries = stored_entries(products, seed, "pool")
+    sizes = group_sizes(entries, diets, small)
+    return draw_days(users, entries, sizes, diets, days, items, seed, small), sizes
 
 
-def draw_menus(users: DataFrame, pool: DataFrame, sizes: DataFrame, entries: DataFrame, days: int = DAYS,
-               items: int = ITEMS, seed: int = SEED, small: bool | None = None) -> DataFrame:
-    """Personalised items: the user's columns, ``jour``, ``slot`` and the product columns.
+def draw_days(users: DataFrame, entries: DataFrame, sizes: DataFrame, diets: DataFrame, days: int = DAYS,
+              items: int = ITEMS, seed: int = SEED, small: bool | None = None) -> DataFrame:
+    """The days of :func:`plan_days`, from stored entries and the sizes of their groups."""
+    def choose(draws, caps, fitting, products):
+        start = mixed(draws[:, None], np.arange(1, days + 1)).reshape(-1, 1) % len(fitting)
+        return (start + np.arange(min(items, len(fitting)))) % len(fitting), None
 
-    ``users`` are matched users (with ``regime`` and caps); ``pool``,
-    ``sizes`` and ``entries`` come from :func:`numbered_pool`. A user whose diet has no
-    eligible entry gets no rows.
-    """
-    wanted = user_days(users, sizes, days, items, seed, small)
-    drawn = wanted.join(pool, ["regime", "pos"], "inner").drop("pos", "n")
-    return drawn.join(entries.select("entry", *CLEAN_COLUMNS, COPY_COL), "entry").drop("entry")
+    return plan_in_groups(users, entries, sizes, diets, CLEAN_COLUMNS, choose, days, seed, small)
+
+
+def menu_items(days: DataFrame) -> DataFrame:
+    """One row per item of each day, with ``slot`` and the product columns instead of ``items``."""
+    others = [c for c in days.columns if c != "items"]
+    return days.select(*others, F.posexplode("items").alias("slot", "item")).select(
+        *others, (F.col("slot") + 1).alias("slot"), "item.*"
+    )
 
 
 def day_total(nutrient: str) -> Column:
@@ -192,19 +192,24 @@ def _add_portion(df: DataFrame, totals: dict[str, str]) -> DataFrame:
     )
 
 
-def fit_portions(items: DataFrame) -> DataFrame:
+def _with_totals(days: DataFrame) -> DataFrame:
+    """Add the totals of all nutrients as ``_t_`` columns (see :func:`day_total`), and ``portion_g``."""
+    def total(nutrient: str) -> Column:
+        zero = F.lit(0).cast("decimal(28,9)")
+        return F.aggregate("items", zero, lambda t, item: (t + item[nutrient].cast("decimal(18,9)")).cast("decimal(28,9)"))
+
+    days = days.withColumns({f"_t_{n}": total(n) for n in [*CAP_NUTRIENT.values(), "salt_100g"]})
+    return _add_portion(days, {cap: f"_t_{n}" for cap, n in CAP_NUTRIENT.items()})
+
+
+def fit_days(days: DataFrame) -> DataFrame:
     """One row per user-day: item count, common portion and portioned totals.
 
-    ``items`` carry the four caps. ``portion_g`` is the largest whole number
+    ``days`` carry ``items`` and the four caps. ``portion_g`` is the largest whole number
     of grams, at most 100, for which every capped daily total (sum of the
     per-100 g values times portion / 100) stays within its cap. Since each
     item fits its diet alone, the portion is at least 100 / items grams.
     """
-    out = with_portions(items).groupBy("utilisateur_id", "jour").agg(
-        F.count(F.lit(1)).cast("int").alias("n_items"),
-        *[day_total(n).alias(f"_t_{n}") for n in [*CAP_NUTRIENT.values(), "salt_100g"]],
-        F.first("portion_g").alias("_p"),
-    )
     scaled = {
         "carbohydrates_g": "_t_carbohydrates_100g",
         "proteins_g": "_t_proteins_100g",
@@ -212,15 +217,23 @@ def fit_portions(items: DataFrame) -> DataFrame:
         "energy_kcal": "_t_energy_100g",
         "salt_g": "_t_salt_100g",
     }
-    return out.select(
-        "utilisateur_id",
+    return _with_totals(days).select(
+        F.col("utilisateur_id").cast("bigint"),
         F.col("jour").cast("int"),
-        "n_items",
-        F.col("_p").cast("int").alias("portion_g"),
-        *[(F.col(t) * F.col("_p") / 100).cast("double").alias(name) for name, t in scaled.items()],
+        F.size("items").alias("n_items"),
+        "portion_g",
+        *[(F.col(t) * F.col("portion_g") / 100).cast("double").alias(name) for name, t in scaled.items()],
     )
 
 
+def fit_portions(items: DataFrame) -> DataFrame:
+    """The rows of :func:`fit_days` for ``items`` that come one by one, with the four caps."""
+    nutrients = F.struct(*CAP_NUTRIENT.values(), "salt_100g")
+    return fit_days(items.groupBy("utilisateur_id", "jour").agg(
+        F.collect_list(nutrients).alias("items"), *(F.first(cap).alias(cap) for cap in CAPS)
+    ))
+
+
 def with_portions(items: DataFrame) -> DataFrame:
     """Add ``portion_g`` to every item, computed over its user-day in one window."""
     day = Window.partitionBy("utilisateur_id", "jour")
@@ -232,19 +245,21 @@ def with_portions(items: DataFrame) -> DataFrame:
 def menu_links(items: DataFrame, days_per_block: int = DAYS) -> DataFrame:
     """One link per user and day: ``menu_id = utilisateur_id * days_per_block + jour - 1``.
 
-    Every drawn user-day has exactly one slot 1, so filtering on it gives the
-    links without a distinct.
+    ``items`` are planned days, or single items of which every day has exactly one
+    in slot 1, so this gives the links without a distinct.
     """
-    return items.filter(F.col("slot") == 1).select(
+    first = items.filter(F.col("slot") == 1) if "slot" in items.columns else items
+    return first.select(
         F.col("utilisateur_id").cast("bigint"),
         (F.col("utilisateur_id") * days_per_block + F.col("jour") - 1).cast("bigint").alias("menu_id"),
         F.col("jour").cast("int"),
     )
 
 
-def menu_rows(items: DataFrame) -> DataFrame:
-    """Portioned menu rows in the published column order."""
-    return with_portions(items).select(
+def menu_rows(days: DataFrame) -> DataFrame:
+    """Portioned menu rows of planned days in the published column order."""
+    user = ["utilisateur_id", "age", "sexe", "poids", "regime_alimentaire", "jour", "portion_g"]
+    return menu_items(_with_totals(days).select(*user, "items")).select(
         F.col("utilisateur_id").cast("bigint"),
         "age",
         "sexe",

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from platewise.operators import catalogue as cat
 from platewise.operators import diets as dt
 from platewise.operators import menus as mn
-from platewise.operators.entries import COPY_COL, default_buckets, pool_entries
+from platewise.operators.entries import COPY_COL, pool_entries
 from platewise.operators.scalars import with_scalar
-from platewise.session import work_path
+from platewise.session import materialize, work_path
 from platewise.sources.sinks import (
     create_link_table,
     insert_links,
@@ -127,24 +127,17 @@ def menu_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Personalised menus
 
-def plan_items(products: DataFrame, diets: DataFrame, users: DataFrame, buckets: int,
-               seed: int = mn.SEED, days: int = mn.DAYS, items: int = mn.ITEMS) -> DataFrame:
-    """Drawn items with the user's columns, diet caps, ``jour``, ``slot`` and product columns."""
+def _days(spark: SparkSession, data_dir: str, seed: int, days: int = mn.DAYS) -> DataFrame:
+    """The planned days of all matched users, with diet caps and ``items``."""
+    diets = resolve_diets(spark, data_dir)
     small = dt.is_small(diets)
-    matched = mn.matched_users(users, diets, small)
-    pool, sizes, entries = mn.numbered_pool(products, diets, mn.places_per_diet(matched, days, items), buckets, seed, small)
-    return mn.draw_menus(matched, pool, sizes, entries, days, items, seed, small)
+    users = mn.matched_users(clean_users(spark, data_dir), diets, small)
+    return mn.plan_days(users, clean_products(spark, data_dir), diets, days, seed=seed, small=small)[0]
 
 
 def _items(spark: SparkSession, data_dir: str, seed: int, days: int = mn.DAYS) -> DataFrame:
-    return plan_items(
-        clean_products(spark, data_dir),
-        resolve_diets(spark, data_dir),
-        clean_users(spark, data_dir),
-        default_buckets(spark),
-        seed,
-        days,
-    )
+    """Drawn items with the user's columns, diet caps, ``jour``, ``slot`` and product columns."""
+    return mn.menu_items(_days(spark, data_dir, seed, days))
 
 
 def personalized_menu(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
@@ -173,17 +166,17 @@ def multi_week_menus(spark: SparkSession, data_dir: str, weeks: int = 4, seed: i
 
 def fit_daily_caps(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
     """Per user-day: item count, common portion in grams and portioned nutrient totals."""
-    return mn.fit_portions(_items(spark, data_dir, seed))
+    return mn.fit_days(_days(spark, data_dir, seed))
 
 
 def user_menu_links(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
     """One link row per user and day of a drawn menu."""
-    return mn.menu_links(_items(spark, data_dir, seed))
+    return mn.menu_links(_days(spark, data_dir, seed))
 
 
 def user_menu_details(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
     """Published menu rows: user columns, menu id, day, slot, product and portion."""
-    return mn.menu_rows(_items(spark, data_dir, seed))
+    return mn.menu_rows(_days(spark, data_dir, seed))
 
 
 def no_menu_reasons(users_raw: DataFrame, users: DataFrame, diets_raw: DataFrame,
@@ -244,7 +237,7 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
     """Whole flow from the three raw inputs to stored menus, links and a no-menu report.
 
     Inputs are Parquet tables, tab-separated (``.tsv``) or comma-separated
-    exports (see :func:`read_input`). Under ``output_dir`` it writes ``menus`` (headed CSV, replaced on
+    exports (see :func:`read_input`). Under ``output_dir`` it writes ``menus`` (headed CSV, packed with gzip, replaced on
     each run), ``links`` (the location of the link table, created when absent
     and only appended with links not yet stored) and ``no_menu`` (users who
     get no menu, with the reason). A rerun with the same inputs leaves the
@@ -258,10 +251,9 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
 
     small = dt.is_small(diets)
     matched = mn.matched_users(users, diets, small)
-    pool, sizes, entries = mn.numbered_pool(products, diets, mn.places_per_diet(matched), default_buckets(spark), seed, small)
-    items = mn.draw_menus(matched, pool, sizes, entries, seed=seed, small=small)
+    days, sizes = mn.plan_days(matched, products, diets, seed=seed, small=small)
     menus_dir = os.path.join(output_dir, "menus")
-    write_csv(mn.menu_rows(items), menus_dir)
+    write_csv(mn.menu_rows(days), menus_dir, compression="gzip")
     stored = read_csv(spark, menus_dir, PUBLISHED_SCHEMA)
 
     links_dir = os.path.join(output_dir, "links")
@@ -288,7 +280,7 @@ def link_table_insert(spark: SparkSession, data_dir: str, location: str | None =
     """Create the link table and insert each matched user's seven links twice; return its contents."""
     location = location or work_path(spark, "links")
     name = link_table_at(spark, location)
-    links = mn.menu_links(_items(spark, data_dir, seed))
+    links = materialize(mn.menu_links(_days(spark, data_dir, seed)), "links_to_add")
     for _ in range(2):
         create_link_table(spark, location, name)
         insert_links(spark, links, name)
@@ -304,7 +296,7 @@ def create_link_table_job(spark: SparkSession, data_dir: str, seed: int = mn.SEE
     location = work_path(spark, "link_table")
     name = link_table_at(spark, location)
     create_link_table(spark, location, name)
-    insert_links(spark, mn.menu_links(_items(spark, data_dir, seed)), name)
+    insert_links(spark, mn.menu_links(_days(spark, data_dir, seed)), name)
     table = create_link_table(spark, location, name)
     rows = [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
     columns = spark.createDataFrame(rows, "column_name string, data_type string")

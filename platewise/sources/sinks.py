@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from platewise.session import discard, materialize
+
 _FAITHFUL = {
     "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
     "escape": '"', "nullValue": "\\N", "lineSep": "\n",
@@ -39,10 +41,10 @@ def _on_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
     return df.withColumns({name: change(F.col(f"`{name}`")) for name in texts})
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Replace the folder at ``path`` with ``df`` as headed CSV."""
+def write_csv(df: DataFrame, path: str, sep: str = ",", compression: str = "none") -> None:
+    """Replace the folder at ``path`` with ``df`` as headed CSV, packed if asked."""
     df = _on_text(df, _escaped)
-    df.write.mode("overwrite").options(**_FAITHFUL, sep=sep).csv(path)
+    df.write.mode("overwrite").options(**_FAITHFUL, sep=sep, compression=compression).csv(path)
 
 
 def write_export(df: DataFrame, path: str, sep: str = ",") -> None:
@@ -106,7 +108,7 @@ def insert_links(spark: SparkSession, links: DataFrame, name: str = LINK_TABLE)
     Returns the number of rows added.
     """
     stored = spark.table(name).select("utilisateur_id", "jour")
-    fresh = (
+    fresh = materialize(
         links.select(*LINK_COLUMNS)
         .distinct()
         .join(stored, ["utilisateur_id", "jour"], "left_anti")
@@ -114,10 +116,11 @@ def insert_links(spark: SparkSession, links: DataFrame, name: str = LINK_TABLE)
             F.col("utilisateur_id").cast("bigint"),
             F.col("menu_id").cast("bigint"),
             F.col("jour").cast("int"),
-        )
-        .checkpoint(eager=True)
+        ),
+        "new_links",
     )
     n = fresh.count()
     if n:
         fresh.write.insertInto(name)
+    discard(fresh)
     return n

@@ -1,8 +1,8 @@
 """Structured Streaming job that plans menus for users as they register.
 
-The catalogue and diets are static: the numbered pool of eligible entries
-is computed once and checkpointed to the shared folder before the stream
-starts, so each micro-batch only draws its own users' rows. Menu rows go to
+The catalogue and diets are static: the catalogue's entries are stored and
+each diet's choice is counted once before the stream starts, and a micro-batch
+moves only the groups of products that its users draw from. Menu rows go to
 ``batch_id=<n>`` folders (overwritten when a batch is replayed) and links are
 inserted with an anti join against the stored links, so a user is never
 linked twice, also after a restart.
@@ -13,12 +13,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.operators import diets as dt
 from platewise.operators import menus as mn
-from platewise.operators.entries import BUCKETS
+from platewise.operators.groups import group_sizes
 from platewise.sources.sinks import create_link_table, insert_links, link_table_at
 
 USER_SCHEMA = (
@@ -34,28 +33,24 @@ def read_user_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
 
 def start_new_user_menus(spark: SparkSession, users: DataFrame, products: DataFrame, diets: DataFrame,
                          output: str, links_location: str, checkpoint: str, seed: int = mn.SEED,
-                         link_table: str | None = None, available_now: bool = True,
-                         places_per_diet: int = 50_000) -> StreamingQuery:
+                         link_table: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Draw each new user's week, append the menu rows and add their links.
 
     ``products`` are clean product rows and ``diets`` resolved diets (both
     static). Menu rows have the published columns (see ``menus.menu_rows``).
-    Since the users to come are unknown, each diet's stored pool is sized for
-    ``places_per_diet`` menu places; more users share its products.
     """
     small = dt.is_small(diets)
-    places = diets.select("regime", F.lit(places_per_diet).alias("places"))
-    pool, sizes, entries = mn.numbered_pool(products, diets, places, BUCKETS, seed, small)
-    pool = pool.checkpoint(eager=True)
+    entries = mn.stored_entries(products, seed, "pool")
+    sizes = group_sizes(entries, diets, small)
     diets = diets.checkpoint(eager=True)
     link_table = link_table or link_table_at(spark, links_location)
     create_link_table(spark, links_location, link_table)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         clean = dt.clean_users(batch)
-        items = mn.draw_menus(mn.matched_users(clean, diets, small), pool, sizes, entries, seed=seed, small=small)
+        days = mn.draw_days(mn.matched_users(clean, diets, small), entries, sizes, diets, seed=seed, small=small)
         folder = os.path.join(output, f"batch_id={batch_id}")
-        mn.menu_rows(items).write.mode("overwrite").parquet(folder)
+        mn.menu_rows(days).write.mode("overwrite").parquet(folder)
         stored = spark.read.parquet(folder)
         insert_links(spark, mn.menu_links(stored), link_table)
 
