@@ -230,3 +230,14 @@ def test_a_diet_ranks_no_more_pairs_than_its_users_need(spark):
     assert sorted(r.pos for r in pool.where("regime = 'few'").collect()) == list(range(1, n["few"] + 1))
     other = mn.numbered_pool(products.repartition(7), diets, places, 64, seed=1)[1]
     assert {r.regime: r.n for r in other.collect()}["few"] != n["few"]
+
+
+def test_repeats_beyond_the_copies_of_a_row_are_found(spark):
+    def row(user, slot, code, name="n"):
+        return (user, 30, "F", 60.0, "D", user * 7, 1, slot, code, name, None, "a", 5.0, 1.0, 1.0, 1.0, 0.0, 100)
+
+    published = spark.createDataFrame(
+        [row(1, 1, "twice"), row(1, 2, "twice"), row(2, 1, "once"), row(2, 2, "once"), row(3, 1, "once"), row(4, 1, "gone")],
+        menus.PUBLISHED_SCHEMA)
+    products = published.where("code = 'twice' OR utilisateur_id = 3").select(*cat.CLEAN_COLUMNS)
+    assert rows_of(menus.repeated_entries(published, products)) == [(2, 1), (4, 1)]
