@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,3 +252,15 @@ def test_fingerprints_of_edits(spark, bucket_rows, monkeypatch):
     assert fingerprints.fingerprint_edits(df.limit(0)).count() == 0
     null_ids = spark.createDataFrame([(None, "a b"), (None, "c"), (1, "d")], "doc_id long, text string")
     assert fingerprints.fingerprint_edits(null_ids).count() == 3
+
+
+def test_tagger_reads_addresses_without_digits_or_at_signs():
+    class Everything:
+        """Takes all that it reads for an address."""
+
+        def decode(self, x):
+            return np.where(x > 0, 2, 0)
+
+    text = "word " * 100 + "jane at example.org" + " word" * 100  # made-up address
+    (spans,) = pii.tagged_spans([text], Everything())
+    assert [(k, a <= 400 and b >= 600) for k, a, b in spans] == [("email", True)]
