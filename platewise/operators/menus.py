@@ -86,11 +86,6 @@ def stored_entries(products: DataFrame, seed: int, tag: str) -> DataFrame:
     return materialize(entries.withColumn("entry", F.monotonically_increasing_id()), "entries")
 
 
-def places_per_diet(users: DataFrame, days: int = DAYS, items: int = ITEMS) -> DataFrame:
-    """Menu places (``places``) that the matched users of each diet have in so many days."""
-    return users.groupBy("regime").agg((F.count(F.lit(1)) * days * items).alias("places"))
-
-
 def needed_pairs(entries: DataFrame, diets: DataFrame, places: DataFrame, small: bool | None = None,
                  counted: Column | None = None) -> DataFrame:
     """Eligible pairs of ``regime`` and ``entry`` with their draw, thinned to what the ``places`` need.
