@@ -96,19 +96,18 @@ class Encoder:
 
 
 IDLE_SECONDS = 3
-_kept: dict[str, Encoder] = {}
 
 
-def _free_idle() -> None:
-    for file, kept in list(_kept.items()):
-        if time.monotonic() - kept.used > IDLE_SECONDS:
-            del _kept[file]
-    if _kept:
-        _look_later()
+def _free_idle(kept: dict[str, Encoder]) -> None:
+    for file, one in list(kept.items()):
+        if time.monotonic() - one.used > IDLE_SECONDS:
+            del kept[file]
+    if kept:
+        _look_later(kept)
 
 
-def _look_later() -> None:
-    timer = Timer(IDLE_SECONDS, _free_idle)
+def _look_later(kept: dict[str, Encoder]) -> None:
+    timer = Timer(IDLE_SECONDS, _free_idle, [kept])
     timer.daemon = True
     timer.start()
 
@@ -117,13 +116,17 @@ def encoder(tokenizer_file: str) -> Encoder:
     """The encoder of this process, with the parts that earlier tasks have taught it.
 
     A process outlives its tasks, so an encoder that has had no text for a few
-    seconds is freed: its memory is needed by whatever runs next.
+    seconds is freed: its memory is needed by whatever runs next. Functions of this
+    package reach executors by value, each time with fresh module variables, so the
+    encoder is kept on the ``tokenizers`` module, of which a process has only one.
     """
-    found = _kept.get(tokenizer_file)
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_kept_encoders", {})
+    found = kept.get(tokenizer_file)
     if found is None:
-        found = Encoder(tokenizer_file)
-        _kept.clear()
-        _kept[tokenizer_file] = found
-        _look_later()
+        kept.clear()
+        found = kept[tokenizer_file] = Encoder(tokenizer_file)
+        _look_later(kept)
     found.used = time.monotonic()
     return found

@@ -79,6 +79,21 @@ def test_token_files_round_trip(spark, tmp_path, file_documents):
     assert token_files.read_token_files(token_files.write_token_files(df.limit(0), empty, tokenizer_file()), empty).count() == 0
 
 
+def test_a_process_keeps_one_encoder_for_all_tasks(spark):
+    from platewise.llm.text import map_columns
+    from platewise.llm.tokens import encoder
+
+    file = tokenizer_file()
+    encoder(file)  # the caller's own encoder must not travel along
+
+    def start():
+        known = encoder(file).known
+        return lambda ids: {"process": [os.getpid()], "encoder": [id(known)], "known": [len(known)]}
+
+    seen = map_columns(spark.range(0, 64, 1, 64), start, "process long, encoder long, known long").collect()
+    assert len(seen) == 64 and len({(r.process, r.encoder) for r in seen}) == len({r.process for r in seen})
+
+
 @pytest.mark.parametrize("group_items, slack", [(3, 1.2), (1000, 1.02)])  # groups of three show several rounds, not good packing
 def test_packing_is_whole_and_tight(spark, group_items, slack):
     draw = random.Random(1)
