@@ -147,33 +147,23 @@ def duplicate_codes(df: DataFrame, code: str = "code", name: str = "product_name
                     modified: str = "last_modified_t") -> DataFrame:
     """Codes on several rows: row count, distinct whole rows, names, edit span.
 
-    Distinct counts aggregate first on (code, value), so a shared code that
-    covers much of the table is split over many tasks.
+    Rows are first counted by code, name and a SHA-256 digest of the whole row, and
+    then by code, both combined before the shuffle. So a shared code that covers much
+    of the table is split over many tasks, and no task holds whole rows.
     """
-    whole = F.struct(*[F.col(c) for c in df.columns])
-    # Few codes repeat, so whole rows are shuffled for those alone.
-    known = df.filter(F.col(code).isNotNull())
-    repeated = known.groupBy(code).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(code)
-    return (
-        known.join(repeated, code, "left_semi")
-        .groupBy(code)
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct(whole).alias("n_distinct_rows"),
-            F.count_distinct(name).alias("n_names"),
-            F.min(modified).alias("first_modified"),
-            F.max(modified).alias("last_modified"),
-        )
-        .filter(F.col("n_rows") > 1)
-        .select(
-            F.col(code).alias("code"),
-            F.col("n_rows").cast("bigint"),
-            F.col("n_distinct_rows").cast("bigint"),
-            F.col("n_names").cast("bigint"),
-            "first_modified",
-            "last_modified",
-        )
+    exact = {"timestamp": F.unix_micros, "timestamp_ntz": lambda c: F.col(c).cast("string")}  # JSON keeps only milliseconds
+    values = [exact.get(f.dataType.typeName(), F.col)(f.name).alias(f.name) for f in df.schema]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("_row")
+    rows = df.filter(F.col(code).isNotNull()).groupBy(F.col(code).alias("code"), F.col(name).alias("_name"), digest).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(modified).alias("_first"), F.max(modified).alias("_last")
     )
+    return rows.groupBy("code").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("n_distinct_rows"),
+        F.count_distinct("_name").cast("bigint").alias("n_names"),
+        F.min("_first").alias("first_modified"),
+        F.max("_last").alias("last_modified"),
+    ).filter(F.col("n_rows") > 1)
 
 
 def exact_duplicates(df: DataFrame) -> DataFrame:
