@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.profiling import duplicate_codes
 from platewise.plans.diets import near_top
+from platewise.plans.learning import lowest_energy
 
 
 def plan_of(df):
@@ -32,3 +33,9 @@ def test_few_pairs_are_left_to_rank(spark):
     assert left["rare"].n == 5
     assert 20 <= left["common"].n < 100
     assert left["common"].d[:20] == [x / 7 for x in range(9999, 9989, -1) for _ in (1, 2)]
+
+
+def test_lowest_energy_goes_by_code_and_name_where_equal(spark):
+    rows = [("d", "soup", 10.0, "2", "b"), ("d", "soup", 10.0, "1", "z"), ("d", "soup", 10.0, "1", "y"), ("d", "soup", 11.0, "0", "a"), ("e", "soup", 11.0, None, "a")]
+    best = lowest_energy(spark.createDataFrame(rows, "regime string, kind string, energy_100g double, code string, product_name string"))
+    assert {(r.regime, *r.s) for r in best.collect()} == {("d", 10.0, "1", "y"), ("e", 11.0, None, "a")}
