@@ -155,9 +155,19 @@ def _latest_parts(spark: SparkSession, table: str, before: int | None = None) ->
     return rows.join(F.broadcast(newest), ["part", "batch_id"]).select("part", "code", "r")
 
 
+def merged_parts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newer record of every code, each part whole in one task.
+
+    Both sides have a code once, so they are moved straight to where their part is
+    written, and the table is shuffled only once.
+    """
+    return stored.unionByName(changes).repartition("part").groupBy("part", "code").agg(F.max("r").alias("r"))
+
+
 def _write_parts(records: DataFrame, table: str, batch_id: int) -> None:
+    """Write ``records``, of which each part lies in one task."""
     path = os.path.join(table, f"batch_id={batch_id}")
-    records.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+    records.write.mode("overwrite").partitionBy("part").parquet(path)
 
 
 def start_catalogue_upsert(updates: DataFrame, products: DataFrame, table: str, checkpoint: str,
@@ -174,14 +184,13 @@ def start_catalogue_upsert(updates: DataFrame, products: DataFrame, table: str,
     part = F.pmod(F.xxhash64("code"), F.lit(parts)).cast("int")
     if not path_exists(products.sparkSession, os.path.join(table, "batch_id=-1", "_SUCCESS")):
         seed = fd.current_records(fd.catalogue_records(products)).withColumn("part", part)
-        _write_parts(seed, table, -1)
+        _write_parts(seed.repartition("part"), table, -1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changes = fd.current_records(fd.update_records(batch)).withColumn("part", part).persist()
         touched = F.broadcast(changes.select("part").distinct())
         stored = _latest_parts(batch.sparkSession, table, batch_id).join(touched, "part", "left_semi")
-        merged = stored.unionByName(changes).groupBy("part", "code").agg(F.max("r").alias("r"))
-        _write_parts(merged, table, batch_id)
+        _write_parts(merged_parts(stored, changes), table, batch_id)
         changes.unpersist()
 
     return _start(updates, "append", merge, checkpoint, available_now)

@@ -33,3 +33,12 @@ def test_late_and_repeated_messages_across_a_restart(spark, tmp_path):
     # A late message, a repeated one, and a product that is not in the export.
     second = arrive(change(4, "a", 7, "late"), change(3, "c", 9, None, "delete"), change(5, "e", 6, "added"))
     assert second == {"a": "new", "b": "export", "d": "export", "e": "added"}
+
+
+def test_a_batch_shuffles_the_table_once(spark):
+    record = "part int, code string, r struct<stamp: int, op: string>"
+    stored = spark.createDataFrame([(0, "a", (1, "upsert")), (1, "b", (5, "upsert"))], record)
+    changes = spark.createDataFrame([(0, "a", (2, "delete")), (1, "b", (4, "delete")), (1, "c", (1, "upsert"))], record)
+    merged = feeds.merged_parts(stored, changes)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {(x.code, x.r.stamp) for x in merged.collect()} == {("a", 2), ("b", 5), ("c", 1)}
