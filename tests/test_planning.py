@@ -87,3 +87,14 @@ def test_publication_from_files_counts_what_it_stored(spark, small_dir, tmp_path
     assert counts["users_read"] >= counts["users_clean"] > 0
     assert counts["menu_rows"] == spark.table(link_table_at(spark, str(tmp_path / "out" / "links"))).count() * 7
     assert rows_of(publish.main([*paths, str(tmp_path / "out"), "--seed", "7", "--own-files"])) == first
+
+
+def test_weekly_sums_shuffle_one_row_per_user(spark):
+    # Made-up menus: two users, of whom the second has two days.
+    rows = [(1, 30, "F", 60.0, "d", 7, 1, 1, *product("1", 100), 50), (2, 30, "M", 70.0, "d", 14, 1, 1, *product("1", 100), 50),
+            (2, 30, "M", 70.0, "d", 14, 1, 2, *product("2", 300), 50), (2, 30, "M", 70.0, "d", 20, 7, 1, *product("1", 100), 50)]
+    caps = spark.createDataFrame([("d", 100, 100, 100, 2000)], DIET)
+    weeks = planning.week_nutrition(spark.createDataFrame(rows, PUBLISHED_SCHEMA), caps)
+    assert [tuple(r) for r in weeks.select("utilisateur_id", "n_days", "n_items", "energy_kcal").orderBy("utilisateur_id").collect()] == [
+        (1, 1, 1, 50.0), (2, 2, 3, 250.0)]
+    assert weeks._jdf.queryExecution().sparkPlan().toString().count("HashAggregate") == 2
