@@ -87,20 +87,22 @@ def _planner(choose: Chooser, days: int, columns: list[str], schema: pa.Schema)
 
 def plan_in_groups(users: DataFrame, entries: DataFrame, sizes: DataFrame, diets: DataFrame, columns: list[str],
                    choose: Chooser, days: int, seed: int, small: bool | None = None, portions: bool = False,
-                   together: int = TOGETHER) -> DataFrame:
+                   together: int = TOGETHER, about: list[str] | None = None) -> DataFrame:
     """One row per user and ``jour`` with the user's columns and ``items``: product ``columns``, with ``grams`` for ``portions``.
 
-    ``users`` are matched users, ``sizes`` comes from :func:`group_sizes`.
+    ``users`` are matched users, ``sizes`` comes from :func:`group_sizes`. ``about`` names the
+    user columns to return, all by default; neither it nor ``columns`` changes what is drawn.
     ``choose`` gets the users' 64-bit draws, the diet's caps, the numbers of the
     fitting products and all products of the group in a random order that depends on
     the seed alone. It returns two matrices with a row per user and day: positions
     among the fitting products, and grams or None. Users whose diet allows nothing get no rows.
     """
     known, _ = broadcast_if_small(sizes, small=small)
+    about = about or users.columns
     owner = F.when(F.col("shared"), "").otherwise(F.concat(F.lit("="), "regime"))
     place = stable_hash(seed, F.lit("group"), "utilisateur_id") % F.col("parts")
     placed = users.join(known, "regime").select(
-        *users.columns, owner.alias("_owner"), place.alias("_group"), stable_hash(seed, F.lit("user"), "utilisateur_id").alias("_draw")
+        *dict.fromkeys([*about, "regime", *CAPS]), owner.alias("_owner"), place.alias("_group"), stable_hash(seed, F.lit("user"), "utilisateur_id").alias("_draw")
     )
     # Where very many users share a group, its products serve them in several parts.
     crowds = materialize(placed.groupBy(*_KEY).agg(F.ceil(F.count(F.lit(1)) * days / together).alias("_rooms")), "crowds")
@@ -117,7 +119,7 @@ def plan_in_groups(users: DataFrame, entries: DataFrame, sizes: DataFrame, diets
     served = both.join(crowds, _KEY).withColumn("_room", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_rooms") - 1))).drop("_rooms")
 
     item = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in entries.select(*columns).schema)
-    result = StructType([*users.schema, *StructType.fromDDL(f"jour int, items array<struct<{item}{', grams: int' * portions}>>")])
+    result = StructType([*users.select(*about).schema, *StructType.fromDDL(f"jour int, items array<struct<{item}{', grams: int' * portions}>>")])
     plan = _planner(choose, days, columns, to_arrow_schema(result))
     key = [*_KEY, "_room"]
     return placed.groupBy(*key).cogroup(served.groupBy(*key)).applyInArrow(plan, result)

@@ -125,25 +125,28 @@ def matched_users(users: DataFrame, diets: DataFrame, small: bool | None = None)
 
 
 def plan_days(users: DataFrame, products: DataFrame, diets: DataFrame, days: int = DAYS, items: int = ITEMS,
-              seed: int = SEED, small: bool | None = None) -> tuple[DataFrame, DataFrame]:
+              seed: int = SEED, small: bool | None = None, columns: list[str] = CLEAN_COLUMNS,
+              about: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """One row per user and ``jour`` with the user's columns and the day's products as ``items``; and the size of each diet's choice.
 
     ``users`` are matched users (with ``regime`` and caps). A user whose diet has
-    no eligible entry gets no rows.
+    no eligible entry gets no rows. Only the product ``columns`` and the user columns
+    ``about`` (all by default) are moved and returned; the same products are drawn whatever they are.
     """
     entries = stored_entries(products, seed, "pool")
     sizes = group_sizes(entries, diets, small)
-    return draw_days(users, entries, sizes, diets, days, items, seed, small), sizes
+    return draw_days(users, entries, sizes, diets, days, items, seed, small, columns, about), sizes
 
 
 def draw_days(users: DataFrame, entries: DataFrame, sizes: DataFrame, diets: DataFrame, days: int = DAYS,
-              items: int = ITEMS, seed: int = SEED, small: bool | None = None) -> DataFrame:
+              items: int = ITEMS, seed: int = SEED, small: bool | None = None, columns: list[str] = CLEAN_COLUMNS,
+              about: list[str] | None = None) -> DataFrame:
     """The days of :func:`plan_days`, from stored entries and the sizes of their groups."""
     def choose(draws, caps, fitting, products):
         start = mixed(draws[:, None], np.arange(1, days + 1)).reshape(-1, 1) % len(fitting)
         return (start + np.arange(min(items, len(fitting)))) % len(fitting), None
 
-    return plan_in_groups(users, entries, sizes, diets, CLEAN_COLUMNS, choose, days, seed, small)
+    return plan_in_groups(users, entries, sizes, diets, columns, choose, days, seed, small, about=about)
 
 
 def menu_items(days: DataFrame) -> DataFrame:

@@ -127,17 +127,19 @@ def menu_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Personalised menus
 
-def _days(spark: SparkSession, data_dir: str, seed: int, days: int = mn.DAYS) -> DataFrame:
-    """The planned days of all matched users, with diet caps and ``items``."""
+def _days(spark: SparkSession, data_dir: str, seed: int, days: int = mn.DAYS, columns: list[str] = cat.CLEAN_COLUMNS,
+          about: list[str] | None = None) -> DataFrame:
+    """The planned days of all matched users: the user columns ``about`` (with diet caps by default) and ``items`` with ``columns``."""
     diets = resolve_diets(spark, data_dir)
     small = dt.is_small(diets)
     users = mn.matched_users(clean_users(spark, data_dir), diets, small)
-    return mn.plan_days(users, clean_products(spark, data_dir), diets, days, seed=seed, small=small)[0]
+    return mn.plan_days(users, clean_products(spark, data_dir), diets, days, seed=seed, small=small, columns=columns, about=about)[0]
 
 
-def _items(spark: SparkSession, data_dir: str, seed: int, days: int = mn.DAYS) -> DataFrame:
-    """Drawn items with the user's columns, diet caps, ``jour``, ``slot`` and product columns."""
-    return mn.menu_items(_days(spark, data_dir, seed, days))
+def _items(spark: SparkSession, data_dir: str, seed: int, days: int = mn.DAYS, columns: list[str] = cat.CLEAN_COLUMNS,
+           about: list[str] | None = None) -> DataFrame:
+    """Drawn items with the user's columns ``about`` (all and the diet caps by default), ``jour``, ``slot`` and product ``columns``."""
+    return mn.menu_items(_days(spark, data_dir, seed, days, columns, about))
 
 
 def personalized_menu(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
@@ -154,7 +156,7 @@ def personalized_menu(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -
 def multi_week_menus(spark: SparkSession, data_dir: str, weeks: int = 4, seed: int = mn.SEED) -> DataFrame:
     """Several consecutive weeks per user, days numbered 1..7 * weeks, fresh draw each day."""
     days = mn.DAYS * weeks
-    return _items(spark, data_dir, seed, days).select(
+    return _items(spark, data_dir, seed, days, ["code", "product_name"], ["utilisateur_id"]).select(
         F.col("utilisateur_id").cast("bigint"),
         F.col("jour").cast("int"),
         F.col("slot").cast("int"),

@@ -30,3 +30,15 @@ def test_rare_diets_and_crowded_groups_get_whole_days(spark):
     assert {(regime, n) for (regime, _, _), n in places.items()} == {("five", 5), ("sixty", 7), ("all", 7)}
     assert len(places) == 3 * 50 * 7 and len({(r.utilisateur_id, r.jour, r.code) for r in rows}) == len(rows)
     assert all(r.energy_100g <= r.max_calories for r in rows)
+
+
+def test_only_needed_columns_are_moved(spark, small_dir):
+    whole = {(r.utilisateur_id, r.jour, r.slot, r.code) for r in menus.personalized_menu(spark, small_dir).collect()}
+    week = menus.multi_week_menus(spark, small_dir, weeks=1)
+    assert {(r.utilisateur_id, r.jour, r.slot, r.code) for r in week.collect()} == whole
+    unused = {"multi_week_menus": "countries_en"}
+    for job, column in unused.items():
+        plan = getattr(menus, job)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        drawn = next(line for line in plan.splitlines() if "FlatMapCoGroupsInArrow" in line)
+        entries = [line for line in plan.splitlines() if "Union" in line or "Project" in line]
+        assert column not in drawn and not any(column in line and "_owner" in line for line in entries), job
