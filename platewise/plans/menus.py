@@ -168,7 +168,7 @@ def multi_week_menus(spark: SparkSession, data_dir: str, weeks: int = 4, seed: i
 
 def fit_daily_caps(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
     """Per user-day: item count, common portion in grams and portioned nutrient totals."""
-    return mn.fit_days(_days(spark, data_dir, seed))
+    return mn.fit_days(_days(spark, data_dir, seed, columns=cat.NUTRIENTS, about=["utilisateur_id", *dt.CAPS]))
 
 
 def user_menu_links(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
