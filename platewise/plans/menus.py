@@ -142,6 +142,11 @@ def _items(spark: SparkSession, data_dir: str, seed: int, days: int = mn.DAYS, c
     return mn.menu_items(_days(spark, data_dir, seed, days, columns, about))
 
 
+def _link_days(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """The planned days for links, which name users and days only."""
+    return _days(spark, data_dir, seed, columns=["code"], about=["utilisateur_id"])
+
+
 def personalized_menu(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
     """A seven-day menu per matched user, drawn from the products eligible for their diet."""
     return _items(spark, data_dir, seed).select(
@@ -173,7 +178,7 @@ def fit_daily_caps(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> D
 
 def user_menu_links(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
     """One link row per user and day of a drawn menu."""
-    return mn.menu_links(_days(spark, data_dir, seed))
+    return mn.menu_links(_link_days(spark, data_dir, seed))
 
 
 def user_menu_details(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
@@ -282,7 +287,7 @@ def link_table_insert(spark: SparkSession, data_dir: str, location: str | None =
     """Create the link table and insert each matched user's seven links twice; return its contents."""
     location = location or work_path(spark, "links")
     name = link_table_at(spark, location)
-    links = materialize(mn.menu_links(_days(spark, data_dir, seed)), "links_to_add")
+    links = materialize(mn.menu_links(_link_days(spark, data_dir, seed)), "links_to_add")
     for _ in range(2):
         create_link_table(spark, location, name)
         insert_links(spark, links, name)
@@ -298,7 +303,7 @@ def create_link_table_job(spark: SparkSession, data_dir: str, seed: int = mn.SEE
     location = work_path(spark, "link_table")
     name = link_table_at(spark, location)
     create_link_table(spark, location, name)
-    insert_links(spark, mn.menu_links(_days(spark, data_dir, seed)), name)
+    insert_links(spark, mn.menu_links(_link_days(spark, data_dir, seed)), name)
     table = create_link_table(spark, location, name)
     rows = [(f.name, f.dataType.simpleString()) for f in table.schema.fields]
     columns = spark.createDataFrame(rows, "column_name string, data_type string")
