@@ -105,13 +105,15 @@ def insert_links(spark: SparkSession, links: DataFrame, name: str = LINK_TABLE)
     """Append the links of ``links`` not yet stored in table ``name``.
 
     Links are made distinct; the anti join on (utilisateur_id, jour) against the
-    stored rows makes a rerun add nothing. The new rows are materialised
+    stored rows makes a rerun add nothing. Both work on links dealt by that key, so
+    these are shuffled once. The new rows are materialised
     before the append so the insert never reads the files it writes.
     Returns the number of rows added.
     """
     stored = spark.table(name).select("utilisateur_id", "jour")
     fresh = materialize(
         links.select(*LINK_COLUMNS)
+        .repartition("utilisateur_id", "jour")
         .distinct()
         .join(stored, ["utilisateur_id", "jour"], "left_anti")
         .select(
