@@ -149,7 +149,7 @@ def _link_days(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
 
 def personalized_menu(spark: SparkSession, data_dir: str, seed: int = mn.SEED) -> DataFrame:
     """A seven-day menu per matched user, drawn from the products eligible for their diet."""
-    return _items(spark, data_dir, seed).select(
+    return _items(spark, data_dir, seed, about=["utilisateur_id", "regime_alimentaire"]).select(
         F.col("utilisateur_id").cast("bigint"),
         "regime_alimentaire",
         F.col("jour").cast("int"),

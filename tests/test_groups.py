@@ -36,7 +36,7 @@ def test_only_needed_columns_are_moved(spark, small_dir):
     whole = {(r.utilisateur_id, r.jour, r.slot, r.code) for r in menus.personalized_menu(spark, small_dir).collect()}
     week = menus.multi_week_menus(spark, small_dir, weeks=1)
     assert {(r.utilisateur_id, r.jour, r.slot, r.code) for r in week.collect()} == whole
-    unused = {"multi_week_menus": "countries_en", "fit_daily_caps": "product_name", "user_menu_links": "product_name"}
+    unused = {"multi_week_menus": "countries_en", "fit_daily_caps": "product_name", "user_menu_links": "product_name", "personalized_menu": "poids"}
     for job, column in unused.items():
         plan = getattr(menus, job)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         drawn = next(line for line in plan.splitlines() if "FlatMapCoGroupsInArrow" in line)
