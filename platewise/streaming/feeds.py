catalogue_stream_upsert: read only the newest version of each part

Symptom: every batch, and every read of the product table, read all earlier versions of the table, so a stream cost more with each batch.
Evidence: on 0.08 GB, 28.8 million rows were read for 0.55 million returned; the last read alone took in 4.9 million rows and 60 task seconds, because versions were told apart by a join after the scan.
Fix: the newest version of each part is found from the folder names, and the scan is limited to those folders; a batch reads only the parts that it changes.
Effect: at 1 GB of input CPU 2769 -> 1352 s, shuffle 7.68 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.56 GB, longest task 67 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 13143 -> 5291 s, shuffle 46.00 -> 46.00 GB, spill 0.00 -> 0.00 GB, read 31.56 -> 20.64 GB, longest task 99 -> 91 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2749 -> 1246 s, shuffle 7.61 -> 7.61 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.55 GB, longest task 68 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,6 +13,7 @@ the final table.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,13 +147,21 @@ def read_clean_updates(spark: SparkSession, output: str, quarantine: str) -> Dat
 PARTS = 64
 
 
-def _latest_parts(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """``part``, ``code`` and record ``r`` from the newest version of every part, or the newest ``before`` a batch."""
+def _latest_parts(spark: SparkSession, table: str, before: int | None = None, parts: list[int] | None = None) -> DataFrame:
+    """``part``, ``code`` and record ``r`` from the newest version of every part, or of ``parts``; or the newest ``before`` a batch.
+
+    The folders' names tell which versions these are, so no other version is read.
+    """
     rows = spark.read.parquet(table)
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
-    newest = rows.groupBy("part").agg(F.max("batch_id").alias("batch_id"))  # at most one row for each part
-    return rows.join(F.broadcast(newest), ["part", "batch_id"]).select("part", "code", "r")
+    newest: dict[int, int] = {}
+    for file in rows.inputFiles():
+        batch_id, part = map(int, re.search(r"batch_id=(-?\d+)/part=(\d+)/[^/]+$", file).groups())
+        if (before is None or batch_id < before) and (parts is None or part in parts):
+            newest[part] = max(batch_id, newest.get(part, batch_id))
+    wanted = F.lit(False)
+    for version in sorted(set(newest.values())):
+        wanted |= (F.col("batch_id") == version) & F.col("part").isin([p for p, b in newest.items() if b == version])
+    return rows.where(wanted).select("part", "code", "r")
 
 
 def merged_parts(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -188,8 +197,8 @@ def start_catalogue_upsert(updates: DataFrame, products: DataFrame, table: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changes = fd.current_records(fd.update_records(batch)).withColumn("part", part).persist()
-        touched = F.broadcast(changes.select("part").distinct())
-        stored = _latest_parts(batch.sparkSession, table, batch_id).join(touched, "part", "left_semi")
+        touched = [row.part for row in changes.select("part").distinct().collect()]  # at most ``parts`` numbers
+        stored = _latest_parts(batch.sparkSession, table, batch_id, touched)
         _write_parts(merged_parts(stored, changes), table, batch_id)
         changes.unpersist()
 
