publish_user_menus: take links from the planned users

Symptom: after the menus were written as CSV, the whole folder was unpacked and parsed again only to list each user's seven days for the link table.
Evidence: on 0.07 GB the stage that read the menus back took in 1.76 million rows of 12.3 million lines and 21 task seconds, the third most of the run.
Fix: the links come from the matched users whose diet has eligible products, who get every day of the week; the menus are no longer read for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4357 -> 3571 s, shuffle 1.43 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 3.75 GB, longest task 152 -> 147 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 17270 -> 14212 s, shuffle 8.61 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 31.68 -> 19.50 GB, longest task 145 -> 127 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 4047 -> 2736 s, shuffle 1.43 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 3.75 GB, longest task 154 -> 111 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -149,6 +149,16 @@ def draw_days(users: DataFrame, entries: DataFrame, sizes: DataFrame, diets: Dat
     return plan_in_groups(users, entries, sizes, diets, columns, choose, days, seed, small, about=about)
 
 
+def served_days(users: DataFrame, sizes: DataFrame, days: int = DAYS, small: bool | None = None) -> DataFrame:
+    """``utilisateur_id`` and ``jour`` of the days that :func:`plan_days` gives the same ``users``, without their products.
+
+    ``sizes`` is its second result: a user gets every day if the diet is in there, and none otherwise.
+    """
+    known, _ = broadcast_if_small(sizes.select("regime"), small=small)
+    jour = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("jour")
+    return users.join(known, "regime", "left_semi").select("utilisateur_id", jour)
+
+
 def menu_items(days: DataFrame) -> DataFrame:
     """One row per item of each day, with ``slot`` and the product columns instead of ``items``."""
     others = [c for c in days.columns if c != "items"]

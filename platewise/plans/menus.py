@@ -266,7 +266,7 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
     links_dir = os.path.join(output_dir, "links")
     link_table = link_table or link_table_at(spark, links_dir)
     create_link_table(spark, links_dir, link_table)
-    insert_links(spark, mn.menu_links(stored), link_table)
+    insert_links(spark, mn.menu_links(mn.served_days(matched, sizes, small=small)), link_table)
 
     write_parquet(no_menu_reasons(users_raw, users, diets_raw, diets, sizes), os.path.join(output_dir, "no_menu"))
     return stored

@@ -146,6 +146,28 @@ def test_publish_is_idempotent_and_links_complete(spark, small_dir, tmp_path):
     assert no_menu + len(users) == spark.read.parquet(small_dir + "/user_profiles.parquet").count()
 
 
+def test_links_are_stored_without_reading_the_menus_back(spark, tmp_path, monkeypatch):
+    # Made-up tables: one user comes twice, one follows an unknown diet, one a diet that allows nothing.
+    nutrients = ", ".join(f"'1' {n}" for n in cat.NUTRIENTS)
+    spark.range(3).selectExpr("cast(id AS string) code", "'n' product_name", "'France' countries_en", "'a' nutriscore_grade",
+                              *nutrients.split(", ")).write.parquet(str(tmp_path / "food_products.parquet"))
+    spark.createDataFrame([("D", "9", "9", "9", "900"), ("none", "0", "9", "9", "900")],
+                          "regime string, max_glucides_g string, max_proteines_g string, max_lipides_g string, max_calories string"
+                          ).write.parquet(str(tmp_path / "diet_caps.parquet"))
+    users = [(1, "30", "F", "60", "D"), (1, "30", "F", "60", "D"), (2, "30", "F", "60", "E"), (3, "30", "F", "60", "none"), (4, None, "F", "60", "D"), (5, "30", "M", "60", "D")]
+    spark.createDataFrame(users, "utilisateur_id long, age string, sexe string, poids string, regime_alimentaire string"
+                          ).write.parquet(str(tmp_path / "user_profiles.parquet"))
+    sources = []
+    insert = menus.insert_links
+    monkeypatch.setattr(menus, "insert_links", lambda s, links, name: (sources.extend(links.inputFiles()), insert(s, links, name)))
+    out = str(tmp_path / "out")
+    published = menus.publish_user_menus(spark, str(tmp_path), out)
+    days = rows_of(published.select("utilisateur_id", "menu_id", "jour").distinct())
+    assert days == [(u, u * 7 + j - 1, j) for u in (1, 5) for j in range(1, 8)]
+    assert rows_of(spark.table(link_table_at(spark, f"{out}/links"))) == days
+    assert sources and not [f for f in sources if "/menus/" in f]
+
+
 def test_compliance_check_finds_nothing_in_published_menus(spark, small_dir):
     assert menus.menu_cap_compliance_check(spark, small_dir).count() == 0
 
