@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import catalogue as cat
@@ -240,7 +240,8 @@ def read_input(spark: SparkSession, path: str, own_files: bool = False) -> DataF
 
 
 def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_path: str,
-            output_dir: str, seed: int = mn.SEED, link_table: str | None = None, own_files: bool = False) -> DataFrame:
+            output_dir: str, seed: int = mn.SEED, link_table: str | None = None, own_files: bool = False,
+            written: Observation | None = None) -> DataFrame:
     """Whole flow from the three raw inputs to stored menus, links and a no-menu report.
 
     Inputs are Parquet tables, tab-separated (``.tsv``) or comma-separated
@@ -248,7 +249,7 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
     each run), ``links`` (the location of the link table, created when absent
     and only appended with links not yet stored) and ``no_menu`` (users who
     get no menu, with the reason). A rerun with the same inputs leaves the
-    same stored rows. Returns the stored menus.
+    same stored rows. Returns the stored menus; ``written`` gets their number as ``n_rows``.
     """
     products = cat.clean_products(read_input(spark, catalogue_path, own_files))
     diets_raw = read_input(spark, diets_path, own_files)
@@ -260,7 +261,10 @@ def publish(spark: SparkSession, catalogue_path: str, diets_path: str, users_pat
     matched = mn.matched_users(users, diets, small)
     days, sizes = mn.plan_days(matched, products, diets, seed=seed, small=small)
     menus_dir = os.path.join(output_dir, "menus")
-    write_csv(mn.menu_rows(days), menus_dir, compression="gzip")
+    rows = mn.menu_rows(days)
+    if written is not None:
+        rows = rows.observe(written, F.count(F.lit(1)).alias("n_rows"))
+    write_csv(rows, menus_dir, compression="gzip")
     stored = read_csv(spark, menus_dir, PUBLISHED_SCHEMA)
 
     links_dir = os.path.join(output_dir, "links")

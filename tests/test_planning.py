@@ -11,7 +11,7 @@ from platewise.operators.balance import choose_portions
 from platewise.operators.refresh import refresh_menus
 from platewise.plans import diets, planning
 from platewise.plans.menus import PUBLISHED_SCHEMA
-from platewise.sources.sinks import link_table_at, write_csv
+from platewise.sources.sinks import link_table_at, read_csv, write_csv
 
 DIET = "regime string, max_glucides_g int, max_proteines_g int, max_lipides_g int, max_calories int"
 
@@ -89,6 +89,23 @@ def test_publication_from_files_counts_what_it_stored(spark, small_dir, tmp_path
     assert rows_of(publish.main([*paths, str(tmp_path / "out"), "--seed", "7", "--own-files"])) == first
 
 
+def test_menu_rows_are_counted_without_reading_them_back(spark, tmp_path):
+    # Made-up tables: the users come twice or follow an unknown diet; in the second run nobody gets a menu.
+    text = spark.createDataFrame([tuple(map(str, product(str(i), 100))) for i in range(3)], ", ".join(f"{c} string" for c in cat.CLEAN_COLUMNS))
+    diet = spark.createDataFrame([("d", "100", "100", "100", "2000")], DIET.replace(" int", " string"))
+    paths = [str(tmp_path / f"{name}.parquet") for name in ("products", "diets")]
+    text.write.parquet(paths[0])
+    diet.write.parquet(paths[1])
+    for diets_of_users, expected in ((["d", "d", "x"], 2 * 7 * 3), (["x"], 0)):
+        users = str(tmp_path / f"users{expected}.parquet")
+        rows = [(1, "30", "F", "60", d) for d in diets_of_users]
+        spark.createDataFrame(rows, "utilisateur_id long, age string, sexe string, poids string, regime_alimentaire string").write.parquet(users)
+        out = str(tmp_path / f"out{expected}")
+        report = planning.run_publication(spark, *paths, users, out)
+        assert dict(rows_of(report))["menu_rows"] == expected == read_csv(spark, f"{out}/menus", PUBLISHED_SCHEMA).count()
+        assert not [f for f in report.inputFiles() if "/menus/" in f]
+
+
 def test_weekly_sums_shuffle_one_row_per_user(spark):
     # Made-up menus: two users, of whom the second has two days.
     rows = [(1, 30, "F", 60.0, "d", 7, 1, 1, *product("1", 100), 50), (2, 30, "M", 70.0, "d", 14, 1, 1, *product("1", 100), 50),
